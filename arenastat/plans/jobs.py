@@ -250,3 +250,50 @@ def kill_feed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def damage_feed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.damage_anomalies(feeds.damage(spark, tables_dir), feeds.abilities(spark, tables_dir))
+
+
+# --- drop folder -------------------------------------------------------------
+
+
+def ingest_drop_folder(lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Classify the drop folder once and write the typed tables and the quarantine.
+
+    The classified lines are written first, partitioned by outcome, so the
+    JSON is parsed once; each output then reads only its own partition.
+    Returns the four stored tables read back, by name.
+    """
+    from pyspark.sql import functions as F
+
+    from arenastat.sources import drop_folder as dropf
+
+    spark = lines.sparkSession
+    classified = dropf.classify(lines).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.col("feed")).otherwise(F.lit("quarantine"))
+    )
+    staged = write_table(classified, f"{out_dir}/classified", partition_by=["outcome"])
+    tables = {}
+    for feed in dropf.FEED_FIELDS:
+        tables[feed] = write_table(dropf.parsed(staged.where(F.col("outcome") == feed), feed), f"{out_dir}/{feed}")
+    tables["quarantine"] = write_table(dropf.quarantine(staged.where(F.col("outcome") == "quarantine")),
+                                       f"{out_dir}/quarantine")
+    return tables
+
+
+def _drop_folder(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return ingest_drop_folder(feeds.ingest_lines(spark, tables_dir), run_dir(spark, "drop_folder"))
+
+
+def ingest_kills_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _drop_folder(spark, tables_dir)["kills"]
+
+
+def ingest_damage_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _drop_folder(spark, tables_dir)["damage"]
+
+
+def ingest_movement_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _drop_folder(spark, tables_dir)["movement"]
+
+
+def ingest_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _drop_folder(spark, tables_dir)["quarantine"]
