@@ -297,3 +297,45 @@ def ingest_movement_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _drop_folder(spark, tables_dir)["quarantine"]
+
+
+# --- sketches, graph and learned jobs ---------------------------------------
+
+
+def approx_concurrent_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from arenastat.operators import sketches
+    return sketches.concurrent_estimate(feeds.movement(spark, tables_dir))
+
+
+def approx_damage_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from arenastat.operators import sketches
+    return sketches.damage_quantiles(feeds.damage(spark, tables_dir))
+
+
+def approx_heavy_attackers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from arenastat.operators import sketches
+    return sketches.heavy_attackers(feeds.damage(spark, tables_dir))
+
+
+def kill_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from arenastat.operators import graph
+    return graph.rank(feeds.kills(spark, tables_dir))
+
+
+def movement_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from arenastat.operators import learned
+    return learned.hotspots(feeds.movement(spark, tables_dir))
+
+
+def cheat_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from arenastat.operators import learned
+    features = learned.player_features(
+        feeds.roster(spark, tables_dir), feeds.kills(spark, tables_dir), feeds.damage(spark, tables_dir),
+        feeds.movement(spark, tables_dir), feeds.abilities(spark, tables_dir),
+    )
+    return learned.cheat_score(features)
+
+
+def movement_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from arenastat.operators import learned
+    return learned.movement_anomalies(feeds.movement(spark, tables_dir))
