@@ -30,19 +30,26 @@ _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
 def chunk_width(df: DataFrame, keys: list[str], value: Column, target_rows: int = DEFAULT_TARGET_ROWS) -> int:
-    """Bucket width of ``value`` giving about ``target_rows`` rows per chunk of the hottest key.
-
-    Runs two small aggregate jobs: the row count of the hottest key and the
-    1st to 99th percentile span of ``value`` (outliers such as 1970 stamps
-    would otherwise stretch the span).
+    """Bucket width of ``value`` giving at most about ``target_rows`` rows per chunk of any key.
+
+    One aggregate job: for every key with more than ``target_rows`` rows, the
+    1st to 99th percentile span of its own values divided into
+    ceil(rows / target_rows) buckets; the smallest such width wins. Using the
+    key's own span keeps a key that is busy in a short stretch of time split,
+    and the percentiles keep outliers (such as 1970 stamps) from stretching it.
+    Returns 0 (one chunk) when no key exceeds ``target_rows``.
     """
-    counted = df.groupBy(*keys).count() if keys else df.groupBy().count()
-    hottest = counted.agg(F.max("count")).first()[0] or 0
-    if hottest <= target_rows:
+    grouped = df.groupBy(*keys) if keys else df.groupBy()
+    stats = grouped.agg(
+        F.count("*").alias("n"), F.percentile_approx(value, [0.01, 0.99], 100).alias("q")
+    ).where(F.col("n") > target_rows)
+    widths = stats.select(
+        ((F.col("q")[1] - F.col("q")[0]) / F.ceil(F.col("n") / F.lit(target_rows))).alias("w")
+    )
+    narrowest = widths.agg(F.min("w")).first()[0]
+    if narrowest is None:
         return 0
-    lo, hi = df.agg(F.percentile_approx(value, [0.01, 0.99], 1000)).first()[0]
-    span = max(1, int(hi) - int(lo))
-    return max(1, span // math.ceil(hottest / target_rows))
+    return max(1, int(narrowest))
 
 
 def bucket(value: Column, width: int) -> Column:
