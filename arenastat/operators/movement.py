@@ -32,14 +32,17 @@ def positions(movement: DataFrame) -> DataFrame:
     )
 
 
-def with_steps(rows: DataFrame, keys: list[str], target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def with_steps(rows: DataFrame, keys: list[str], target_rows: int = DEFAULT_TARGET_ROWS,
+               width: int | None = None) -> DataFrame:
     """Add dx, dy, step and gap_seconds from the previous row of the same ``keys``.
 
     The first row of each key gets nulls. Rows are chunked by event-time
-    buckets, so a hot player's path is computed by many tasks.
+    buckets of ``width`` microseconds (planned from the data when not given),
+    so a hot player's path is computed by many tasks.
     """
     us = F.unix_micros("ts")
-    width = chunk_width(rows, keys, us, target_rows)
+    if width is None:
+        width = chunk_width(rows, keys, us, target_rows)
     linked = previous_row(rows, keys, ["ts", "seq"], bucket(us, width), ["ts", "x", "y"])
     dx = F.col("x") - F.col("prev.x")
     dy = F.col("y") - F.col("prev.y")
@@ -150,7 +153,7 @@ def sessions(movement: DataFrame, gap_s: int = SESSION_GAP_S, target_rows: int =
     us = F.unix_micros("ts")
     width = chunk_width(rows, ["player"], us, target_rows)
     chunk = bucket(us, width)
-    linked = with_steps(rows, ["player"], target_rows)
+    linked = with_steps(rows, ["player"], target_rows, width)
     flagged = linked.withColumn(
         "opens", F.when(F.col("gap_seconds").isNull() | (F.col("gap_seconds") > gap_s), 1).otherwise(0).cast("long")
     )

@@ -12,7 +12,8 @@ monotone bucket of the ordering value:
 The join and the final window share one hash partitioning on (key, chunk),
 so the rows are shuffled once. The chunk width is derived from the data so
 that a chunk of the hottest key holds about ``target_rows`` rows; results are
-exact for any width.
+exact for any width. When no key holds more than ``target_rows`` rows, every
+key fits one task and a plain window per key runs instead.
 """
 
 from __future__ import annotations
@@ -52,10 +53,10 @@ def chunk_width(df: DataFrame, keys: list[str], value: Column, target_rows: int
     return max(1, int(narrowest))
 
 
-def bucket(value: Column, width: int) -> Column:
-    """Chunk id of ``value``; a width of 0 means one chunk."""
+def bucket(value: Column, width: int) -> Column | None:
+    """Chunk id of ``value``, or None when a width of 0 says no key needs splitting."""
     if width <= 0:
-        return F.lit(0).cast("long")
+        return None
     return F.floor(value / F.lit(width)).cast("long")
 
 
@@ -72,8 +73,12 @@ def prefix_scan(
     ``specs`` holds (output name, value, "sum" | "max" | "min"). With
     ``inclusive`` the current row counts; otherwise only earlier rows do (null
     before the first). ``chunk`` must not decrease along ``order`` within a
-    key. Key columns must be non-null.
+    key; None means no key needs splitting, and one window per key runs.
+    Key columns must be non-null.
     """
+    if chunk is None:
+        whole = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        return df.select(*df.columns, *[_AGG[how](value).over(whole).alias(name) for name, value, how in specs])
     d = df.withColumn("_chunk", chunk)
     per_chunk = d.groupBy(*keys, "_chunk").agg(
         *[_AGG[how](value).alias(f"_c_{name}") for name, value, how in specs]
@@ -115,10 +120,13 @@ def previous_row(
 
     Rows are ordered by ``order``; ``chunk`` must not decrease along it. The
     first row of a chunk takes the last row of the key's previous non-empty
-    chunk.
+    chunk; None means no key needs splitting, and one window per key runs.
     """
-    d = df.withColumn("_chunk", chunk)
     point = F.struct(*[F.col(c) for c in cols])
+    if chunk is None:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return df.select(*df.columns, F.lag(point).over(whole).alias(name))
+    d = df.withColumn("_chunk", chunk)
     tails = d.groupBy(*keys, "_chunk").agg(
         F.max_by(point, F.struct(*[F.col(c) for c in order])).alias("_tail")
     )
