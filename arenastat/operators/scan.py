@@ -33,23 +33,29 @@ _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 def chunk_width(df: DataFrame, keys: list[str], value: Column, target_rows: int = DEFAULT_TARGET_ROWS) -> int:
     """Bucket width of ``value`` giving at most about ``target_rows`` rows per chunk of any key.
 
-    One aggregate job: for every key with more than ``target_rows`` rows, the
-    1st to 99th percentile span of its own values divided into
+    First a row count per key (a hash aggregate). Only the keys holding more
+    than ``target_rows`` rows (at most rows / target_rows of them) get a second
+    look: the 1st to 99th percentile span of their own values, divided into
     ceil(rows / target_rows) buckets; the smallest such width wins. Using the
     key's own span keeps a key that is busy in a short stretch of time split,
     and the percentiles keep outliers (such as 1970 stamps) from stretching it.
-    Returns 0 (one chunk) when no key exceeds ``target_rows``.
+    Returns 0 (no splitting) when no key exceeds ``target_rows``.
     """
-    grouped = df.groupBy(*keys) if keys else df.groupBy()
-    stats = grouped.agg(
-        F.count("*").alias("n"), F.percentile_approx(value, [0.01, 0.99], 100).alias("q")
-    ).where(F.col("n") > target_rows)
-    widths = stats.select(
-        ((F.col("q")[1] - F.col("q")[0]) / F.ceil(F.col("n") / F.lit(target_rows))).alias("w")
-    )
-    narrowest = widths.agg(F.min("w")).first()[0]
-    if narrowest is None:
+    if not keys:
+        n = df.count()
+        if n <= target_rows:
+            return 0
+        lo, hi = df.agg(F.percentile_approx(value, [0.01, 0.99], 100)).first()[0]
+        return max(1, int((hi - lo) / math.ceil(n / target_rows)))
+    hot = df.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > target_rows)
+    if hot.isEmpty():
         return 0
+    spans = df.join(hot, on=keys, how="inner").groupBy(*keys).agg(
+        F.first("n").alias("n"), F.percentile_approx(value, [0.01, 0.99], 100).alias("q")
+    )
+    narrowest = spans.agg(
+        F.min((F.col("q")[1] - F.col("q")[0]) / F.ceil(F.col("n") / F.lit(target_rows)))
+    ).first()[0]
     return max(1, int(narrowest))
 
 
