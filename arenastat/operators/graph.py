@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arenastat.session import shared_dir
+
 DAMPING = 0.85
 TOLERANCE = 1e-11
 MAX_STEPS = 300
@@ -33,6 +35,7 @@ def kill_graph(kills: DataFrame) -> tuple[DataFrame, DataFrame]:
 def rank(kills: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE,
          max_steps: int = MAX_STEPS) -> DataFrame:
     """Score per player: the unique stationary vector summing to 1."""
+    shared_dir(kills.sparkSession)
     nodes, edges = kill_graph(kills)
     nodes = nodes.checkpoint()
     edges = edges.checkpoint()

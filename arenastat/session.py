@@ -7,6 +7,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,17 +17,23 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (the conf key or the folder set on the
-    SparkContext). Raises when neither is set: a job that must store state
-    has no safe default on a cluster.
+    SparkContext). When neither is set, a local-mode session gets a fresh
+    folder; on a cluster this raises, since a job that must store state has
+    no safe default there.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # In local mode this machine is the whole cluster, so a fresh local folder is shared.
+        value = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="arenastat-"))
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that store tables or state "
             "need a shared folder"
         )
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
