@@ -173,3 +173,26 @@ def multi_kills(kills: DataFrame, gap_s: int = 10, target_rows: int = DEFAULT_TA
         F.min("ts").alias("burst_start"), F.max("ts").alias("burst_end"), F.count("*").alias("kills")
     )
     return bursts.where(F.col("kills") >= 2).select("killer", "burst_start", "burst_end", "kills")
+
+
+def revenge_kills(kills: DataFrame) -> DataFrame:
+    """Per killer: kills of a player who had killed them earlier, by (ts, seq).
+
+    Each (killer, victim) pair is reduced to its first kill, then every kill
+    is joined to the first kill of the reverse pair: one row per pair on the
+    small side, so a hot pair adds no extra rows.
+    """
+    fights = kills.where(
+        F.col("ts").isNotNull() & F.col("killer").isNotNull() & F.col("victim").isNotNull()
+        & (F.col("killer") != F.col("victim"))
+    ).select("seq", "ts", "killer", "victim")
+    first = fights.groupBy(F.col("killer").alias("victim"), F.col("victim").alias("killer")).agg(
+        F.min(F.struct("ts", "seq")).alias("their_first")
+    )
+    flagged = fights.join(first, on=["killer", "victim"], how="left").withColumn(
+        "revenge", F.coalesce(F.col("their_first") < F.struct("ts", "seq"), F.lit(False))
+    )
+    return flagged.groupBy("killer").agg(
+        F.count("*").alias("kills"),
+        F.count_if("revenge").alias("revenge_kills"),
+    )

@@ -97,3 +97,30 @@ def region_kda(roster: DataFrame, kills: DataFrame) -> DataFrame:
         F.coalesce(F.sum("assists"), F.lit(0)).cast("long").alias("assists"),
     )
     return summed.withColumn("ratio", kda_ratio())
+
+
+def hourly_activity(kills: DataFrame, damage: DataFrame, movement: DataFrame,
+                    target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Per player and UTC hour: kills, deaths, assists, hits, damage, positions and distance.
+
+    Each feed is aggregated to one row per (hour, player) before the outer
+    joins; distance is the path length within the hour (a step across the
+    hour boundary counts in neither hour).
+    """
+    from arenastat.functions.timewin import hour_start
+
+    kda = kl.hourly(kills).select("window_start", "player", "kills", "deaths", "assists")
+    hits = dmg.counted(damage).groupBy(hour_start("ts").alias("window_start"), F.col("attacker").alias("player")).agg(
+        F.count("*").alias("hits"), F.sum("damage_amount").cast("long").alias("damage")
+    )
+    moved = mv.tumbling(movement, length_s=3600, target_rows=target_rows)
+    points = mv.positions(movement).groupBy(hour_start("ts").alias("window_start"), "player").agg(
+        F.count("*").alias("positions")
+    )
+    paths = moved.select("window_start", "player", "distance").join(points, ["window_start", "player"], "inner")
+    joined = kda.join(hits, ["window_start", "player"], "full").join(paths, ["window_start", "player"], "full")
+    return joined.select(
+        "window_start", "player",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["kills", "deaths", "assists", "hits", "damage", "positions"]],
+        F.coalesce("distance", F.lit(0.0)).alias("distance"),
+    )

@@ -339,3 +339,14 @@ def cheat_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def movement_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     from arenastat.operators import learned
     return learned.movement_anomalies(feeds.movement(spark, tables_dir))
+
+
+# --- further jobs --------------------------------------------------------------
+
+
+def revenge_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kl.revenge_kills(feeds.kills(spark, tables_dir))
+
+
+def player_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pl.hourly_activity(*_all_feeds(spark, tables_dir))
