@@ -6,7 +6,7 @@ With damping d, every node gets (1 - d) / N, plus d times the score flowing
 in along its edges (split by out-weight), plus d times an equal share of the
 score of nodes that never died. Power iteration converges geometrically at
 rate d; each step is a join and an aggregation, so the graph never has to fit
-in one task, and a reliable checkpoint cuts the lineage after every step.
+in one task, and each step's scores are stored as a table, cutting the lineage.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenastat.session import shared_dir
+from arenastat.session import run_dir, write_table
 
 DAMPING = 0.85
 TOLERANCE = 1e-11
@@ -34,30 +34,37 @@ def kill_graph(kills: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def rank(kills: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE,
          max_steps: int = MAX_STEPS) -> DataFrame:
-    """Score per player: the unique stationary vector summing to 1."""
-    shared_dir(kills.sparkSession)
+    """Score per player: the unique stationary vector summing to 1.
+
+    Each step's scores are written as a table below the shared folder and
+    read back, which cuts the lineage and computes each step once.
+    """
+    spark = kills.sparkSession
+    work = run_dir(spark, "kill_graph_rank")
     nodes, edges = kill_graph(kills)
-    nodes = nodes.checkpoint()
-    edges = edges.checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("score", F.lit(0.0))
+    edges = write_table(edges, f"{work}/edges")
     senders = edges.select(F.col("src").alias("player")).distinct().withColumn("sends", F.lit(True))
-    scores = nodes.join(senders, "player", "left").select(
-        "player", F.coalesce("sends", F.lit(False)).alias("sends"), F.lit(1.0 / n).alias("score")
-    ).checkpoint()
+    scores = write_table(
+        nodes.join(senders, "player", "left").select("player", F.coalesce("sends", F.lit(False)).alias("sends")),
+        f"{work}/nodes",
+    )
+    n = scores.count()
+    if n == 0:
+        return scores.select("player", F.lit(0.0).alias("score"))
+    scores = write_table(scores.withColumn("score", F.lit(1.0 / n)), f"{work}/step=0")
     previous = scores
     for step in range(1, max_steps + 1):
         dangling = scores.where(~F.col("sends")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
         flow = edges.join(scores.select(F.col("player").alias("src"), "score"), "src").groupBy("dst").agg(
             F.sum(F.col("score") * F.col("p")).alias("inflow")
         )
-        scores = scores.select("player", "sends").join(
+        updated = scores.select("player", "sends").join(
             flow.withColumnRenamed("dst", "player"), "player", "left"
         ).select(
             "player", "sends",
             (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("score"),
-        ).checkpoint()
+        )
+        scores = write_table(updated, f"{work}/step={step}")
         if step % CHECK_EVERY == 0:
             change = scores.join(previous.select("player", F.col("score").alias("old")), "player").agg(
                 F.sum(F.abs(F.col("score") - F.col("old")))

@@ -72,13 +72,16 @@ class LateFilter:
         self.target_rows = target_rows
 
     def _clock_before(self, spark: SparkSession, batch_id: int):
+        """The clock after the previous micro-batch; every batch writes its own row."""
+        if batch_id == 0:
+            return None
         try:
-            earlier = spark.read.schema(CLOCK).parquet(self.clock_dir).where(F.col("batch_id") < batch_id)
+            row = spark.read.schema(CLOCK).parquet(f"{self.clock_dir}/batch_id={batch_id - 1}").first()
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
-        return earlier.agg(F.max("max_ts")).first()[0]
+        return None if row is None else row.max_ts
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -97,8 +100,9 @@ class LateFilter:
          .partitionBy("batch_id").parquet(self.staging_dir))
         newest = hits.agg(F.max("ts")).first()[0]
         latest = max([t for t in (carried, newest) if t is not None], default=None)
-        if latest is not None:
-            spark.createDataFrame([(batch_id, latest)], CLOCK).coalesce(1).write.mode("append").parquet(self.clock_dir)
+        # One clock row per batch, even an empty one, so the next batch reads only this row.
+        (spark.createDataFrame([(batch_id, latest)], CLOCK).coalesce(1).write.mode("overwrite")
+         .parquet(f"{self.clock_dir}/batch_id={batch_id}"))
 
 
 def boards(on_time: DataFrame, n: int = TOP_N, length_s: int = LEADERBOARD_LENGTH_S,
