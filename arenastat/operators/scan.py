@@ -98,10 +98,12 @@ def prefix_scan(
     local = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1
     )
+    with_local = joined.select(
+        "*", *[_AGG[how](value).over(local).alias(f"_l_{name}") for name, value, how in specs]
+    )
     outputs = []
-    for name, value, how in specs:
-        here = _AGG[how](value).over(local)
-        carry = F.col(f"_o_{name}")
+    for name, _, how in specs:
+        here, carry = F.col(f"_l_{name}"), F.col(f"_o_{name}")
         if how == "sum":
             combined = F.when(here.isNull() & carry.isNull(), F.lit(None)).otherwise(
                 F.coalesce(carry, F.lit(0)) + F.coalesce(here, F.lit(0))
@@ -111,7 +113,7 @@ def prefix_scan(
         else:
             combined = F.least(carry, here)
         outputs.append(combined.alias(name))
-    return joined.select(*[c for c in df.columns], *outputs)
+    return with_local.select(*[c for c in df.columns], *outputs)
 
 
 def previous_row(
