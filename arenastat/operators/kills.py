@@ -196,3 +196,33 @@ def revenge_kills(kills: DataFrame) -> DataFrame:
         F.count("*").alias("kills"),
         F.count_if("revenge").alias("revenge_kills"),
     )
+
+
+def trades(kills: DataFrame, window_s: int = 5, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Per killer: kills, and kills after which the killer died within ``window_s`` (traded).
+
+    A kill counts when ts, killer and victim are present and differ; any
+    later kill report naming the killer as victim (by (ts, seq)) is a death.
+    Each player's kills and deaths are scanned in reverse time order, so the
+    next death is a running minimum over the rows already seen; the scan is
+    chunked like the other per-player scans.
+    """
+    timed = kills.where(F.col("ts").isNotNull())
+    events = timed.where(
+        F.col("killer").isNotNull() & F.col("victim").isNotNull() & (F.col("killer") != F.col("victim"))
+    ).select(F.col("killer").alias("player"), "seq", "ts", F.lit(True).alias("is_kill")).unionByName(
+        timed.where(F.col("victim").isNotNull()).select(
+            F.col("victim").alias("player"), "seq", "ts", F.lit(False).alias("is_kill"))
+    ).withColumn("us", F.unix_micros("ts"))
+    width = chunk_width(events, ["player"], F.col("us"), target_rows)
+    chunk = None if width <= 0 else -F.floor(F.col("us") / F.lit(width)).cast("long")
+    death_us = F.when(~F.col("is_kill"), F.col("us"))
+    scanned = prefix_scan(
+        events.withColumn("neg_us", -F.col("us")).withColumn("neg_seq", -F.col("seq")),
+        ["player"], ["neg_us", "neg_seq", "is_kill"], chunk, [("next_death_us", death_us, "min")], inclusive=False,
+    )
+    kills_only = scanned.where("is_kill")
+    traded = F.col("next_death_us").isNotNull() & (F.col("next_death_us") - F.col("us") <= F.lit(window_s * 1_000_000))
+    return kills_only.groupBy(F.col("player").alias("killer")).agg(
+        F.count("*").alias("kills"), F.count_if(traded).alias("traded_kills")
+    )

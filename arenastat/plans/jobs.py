@@ -350,3 +350,7 @@ def revenge_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def player_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pl.hourly_activity(*_all_feeds(spark, tables_dir))
+
+
+def kill_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kl.trades(feeds.kills(spark, tables_dir))

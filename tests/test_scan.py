@@ -53,3 +53,8 @@ def test_dense_index_numbers_rows_in_order(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("v")).repartition(5)
     got = dense_index(df, [F.col("v")], "i", partitions=4).collect()
     assert sorted((r.v, r.i) for r in got) == [(v, v + 1) for v in range(1000)]
+
+
+def test_trades_split_hot_players(spark, sf001):
+    kills = feeds.kills(spark, sf001)
+    same(kl.trades(kills, target_rows=9), kl.trades(kills))
