@@ -19,8 +19,9 @@ Damage leaderboard (one clock for all attackers), in two streaming queries:
 Distance travelled has one clock per player, which a query-wide watermark
 cannot express: a player whose clock runs minutes ahead would close everyone
 else's windows. It runs as ``applyInPandasWithState`` keyed by player; the
-state holds the player's clock and the points of their open windows, and a
-window is emitted once the player's clock is the wait past its end.
+state holds the player's clock, a folded (distance, last point) per open
+window and only the last few seconds of raw points, and a window is emitted
+once the player's clock is the wait past its end.
 """
 
 from __future__ import annotations
@@ -149,6 +150,12 @@ PATH_OUT = T.StructType([
 
 PATH_STATE = T.StructType([
     T.StructField("clock_us", T.LongType()),
+    # Settled prefix of each open window, folded: window start, distance, last point.
+    T.StructField("fws", T.ArrayType(T.LongType())),
+    T.StructField("fdist", T.ArrayType(T.DoubleType())),
+    T.StructField("fx", T.ArrayType(T.DoubleType())),
+    T.StructField("fy", T.ArrayType(T.DoubleType())),
+    # Points not yet settled: an on-time row may still sort before them.
     T.StructField("ws", T.ArrayType(T.LongType())),
     T.StructField("ts", T.ArrayType(T.LongType())),
     T.StructField("seq", T.ArrayType(T.LongType())),
@@ -158,47 +165,70 @@ PATH_STATE = T.StructType([
 
 
 def _path_updater(length_s: int, origin: datetime, wait_s: int):
+    """State function for one player's distance windows.
+
+    Every row that is on time has ts >= clock - wait, and the clock never goes
+    back, so points with ts < clock - wait are settled: nothing will sort
+    before them any more. Settled points are folded into their window's
+    running (distance, last point) and dropped; only the last ``wait_s`` of
+    points are kept raw. A window closes when clock - wait reaches its end,
+    by which time all of its points are settled.
+    """
     length_us = length_s * 1_000_000
     offset_us = int(origin.timestamp() * 1_000_000) % length_us
     wait_us = wait_s * 1_000_000
+    floor_min = np.iinfo(np.int64).min
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
         ts = rows["ts_us"].to_numpy(dtype=np.int64)
         if state.exists:
-            clock_us, ws0, ts0, seq0, x0, y0 = state.get
+            clock_us, fws, fdist, fx, fy, ws0, ts0, seq0, x0, y0 = state.get
         else:
-            clock_us, ws0, ts0, seq0, x0, y0 = None, [], [], [], [], []
+            clock_us, fws, fdist, fx, fy, ws0, ts0, seq0, x0, y0 = None, [], [], [], [], [], [], [], [], []
         # Clock before each row: the largest ts of the player's earlier rows.
         running = np.maximum.accumulate(ts)
         before = np.empty_like(ts)
-        before[0] = np.iinfo(np.int64).min if clock_us is None else clock_us
+        before[0] = floor_min if clock_us is None else clock_us
         before[1:] = running[:-1]
         if clock_us is not None:
             before[1:] = np.maximum(before[1:], clock_us)
-        before = np.where(before == np.iinfo(np.int64).min, ts, before)
-        keep = before - ts <= wait_us
-        kept = rows[keep]
+        before = np.where(before == floor_min, ts, before)
+        kept = rows[before - ts <= wait_us]
         new_ws = ((kept["ts_us"].to_numpy(dtype=np.int64) - offset_us) // length_us) * length_us + offset_us
-        buf = pd.DataFrame({
+        raw = pd.DataFrame({
             "ws": np.concatenate([np.asarray(ws0, dtype=np.int64), new_ws]),
             "ts": np.concatenate([np.asarray(ts0, dtype=np.int64), kept["ts_us"].to_numpy(dtype=np.int64)]),
             "seq": np.concatenate([np.asarray(seq0, dtype=np.int64), kept["seq"].to_numpy(dtype=np.int64)]),
             "x": np.concatenate([np.asarray(x0, dtype=np.float64), kept["x"].to_numpy(dtype=np.float64)]),
             "y": np.concatenate([np.asarray(y0, dtype=np.float64), kept["y"].to_numpy(dtype=np.float64)]),
         })
-        clock_us = int(max(running[-1], clock_us if clock_us is not None else running[-1]))
-        closed = buf["ws"] + length_us <= clock_us - wait_us
-        out = []
-        for ws, pts in buf[closed].groupby("ws", sort=True):
+        clock_us = int(running[-1] if clock_us is None else max(running[-1], clock_us))
+        horizon = clock_us - wait_us
+        trackers = {int(w): [float(d), float(a), float(b)] for w, d, a, b in zip(fws, fdist, fx, fy)}
+        settled = raw[raw["ts"] < horizon]
+        for w, pts in settled.groupby("ws", sort=True):
             pts = pts.sort_values(["ts", "seq"], kind="stable")
-            dx = np.diff(pts["x"].to_numpy())
-            dy = np.diff(pts["y"].to_numpy())
-            out.append((int(ws), key[0], float(np.sqrt(dx * dx + dy * dy).sum()),
-                        float(pts["x"].iloc[-1]), float(pts["y"].iloc[-1])))
-        rest = buf[~closed]
-        state.update((clock_us, rest["ws"].tolist(), rest["ts"].tolist(), rest["seq"].tolist(),
-                      rest["x"].tolist(), rest["y"].tolist()))
+            x = pts["x"].to_numpy()
+            y = pts["y"].to_numpy()
+            t = trackers.get(int(w))
+            if t is not None:
+                x = np.concatenate([[t[1]], x])
+                y = np.concatenate([[t[2]], y])
+            dx, dy = np.diff(x), np.diff(y)
+            trackers[int(w)] = [(t[0] if t else 0.0) + float(np.sqrt(dx * dx + dy * dy).sum()), float(x[-1]), float(y[-1])]
+        raw = raw[raw["ts"] >= horizon]
+        out = []
+        for w in sorted(trackers):
+            if w + length_us <= horizon:
+                d, a, b = trackers.pop(w)
+                out.append((w, key[0], d, a, b))
+        open_ws = sorted(trackers)
+        state.update((
+            clock_us,
+            open_ws, [trackers[w][0] for w in open_ws], [trackers[w][1] for w in open_ws], [trackers[w][2] for w in open_ws],
+            raw["ws"].tolist(), raw["ts"].tolist(), raw["seq"].tolist(), raw["x"].tolist(), raw["y"].tolist(),
+        ))
         yield pd.DataFrame(out, columns=[f.name for f in PATH_OUT.fields])
 
     return update
