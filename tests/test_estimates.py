@@ -126,3 +126,28 @@ def test_anomaly_scores_cover_every_session(spark, sf001):
     assert scores.count() == sessions.count()
     assert scores.select("player", "session_start").distinct().count() == sessions.count()
     assert scores.where("score < 0 OR score IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_epoch_ratings_match_a_replay(spark, request, which):
+    tables = request.getfixturevalue(which)
+    rows = duck_rows(f"""SELECT epoch_us(ts) // 3600000000 AS h, killer, victim FROM '{tables}/kill_feed.parquet'
+                         WHERE ts IS NOT NULL AND killer IS NOT NULL AND victim IS NOT NULL AND killer <> victim""")
+    rating = {}
+    for _, k, v in rows:
+        rating.setdefault(k, 1500.0)
+        rating.setdefault(v, 1500.0)
+    for h in sorted({r[0] for r in rows}):
+        change = {}
+        for _, k, v in (r for r in rows if r[0] == h):
+            e = 1 / (1 + 10 ** ((rating[v] - rating[k]) / 400))
+            change[k] = change.get(k, 0.0) + 32 * (1 - e)
+            change[v] = change.get(v, 0.0) - 32 * (1 - e)
+        for p, c in change.items():
+            rating[p] += c
+    got = {r.player: r for r in jobs.player_rating_epochs(spark, tables).collect()}
+    assert set(got) == set(rating)
+    for p, want in rating.items():
+        assert got[p].rating == pytest.approx(want, rel=1e-9)
+    assert sum(r.rating for r in got.values()) == pytest.approx(1500.0 * len(got), rel=1e-9)
+    assert sum(r.kills for r in got.values()) == len(rows) == sum(r.deaths for r in got.values())
