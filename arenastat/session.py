@@ -8,6 +8,7 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import tempfile
+from contextlib import contextmanager
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,3 +64,19 @@ def write_table(df, path: str, partition_by: list[str] | None = None):
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
+
+    A stateful stream fixes its state partitions from this setting when its
+    checkpoint is created, so start such streams inside this block with a
+    count sized to the state, not to the largest batch job.
+    """
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
