@@ -11,15 +11,18 @@ in one task, and each step's scores are stored as a table, cutting the lineage.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenastat.session import run_dir, write_table
+from arenastat.session import run_dir, shuffle_partitions, write_table
 
 DAMPING = 0.85
 TOLERANCE = 1e-11
 MAX_STEPS = 300
 CHECK_EVERY = 10
+EDGES_PER_PARTITION = 1_000_000
 
 
 def kill_graph(kills: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,6 +46,14 @@ def rank(kills: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANC
     work = run_dir(spark, "kill_graph_rank")
     nodes, edges = kill_graph(kills)
     edges = write_table(edges, f"{work}/edges")
+    # About a million edges per partition, and at least one partition per core.
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(edges.count() / EDGES_PER_PARTITION))
+    with shuffle_partitions(spark, parts):
+        return _iterate(spark, work, nodes, edges, damping, tolerance, max_steps)
+
+
+def _iterate(spark, work: str, nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float,
+             max_steps: int) -> DataFrame:
     senders = edges.select(F.col("src").alias("player")).distinct().withColumn("sends", F.lit(True))
     scores = write_table(
         nodes.join(senders, "player", "left").select("player", F.coalesce("sends", F.lit(False)).alias("sends")),
