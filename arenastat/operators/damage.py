@@ -19,6 +19,7 @@ from arenastat.functions.timewin import (
     TOP_N,
     window,
 )
+from arenastat.functions.stats import first_key, key_seq, key_ts
 from arenastat.operators.scan import dense_index
 
 # The damage board split: hits before this instant build the left board.
@@ -30,17 +31,17 @@ def counted(damage: DataFrame) -> DataFrame:
 
 
 def _totals_aggs():
-    first = F.min(F.struct("ts", "seq"))
+    # The first hit by (ts, seq), as one packed decimal so the aggregate stays a hash aggregate.
     return [
         F.sum("damage_amount").cast("long").alias("total_damage"),
         F.count("*").alias("hits"),
-        first.alias("first"),
+        F.min(first_key()).alias("first"),
     ]
 
 
 def _unpack_first(df: DataFrame) -> DataFrame:
-    return df.withColumn("first_seen_ts", F.col("first.ts")).withColumn(
-        "first_seen_seq", F.col("first.seq")
+    return df.withColumn("first_seen_ts", key_ts("first")).withColumn(
+        "first_seen_seq", key_seq("first")
     ).drop("first")
 
 

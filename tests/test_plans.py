@@ -36,6 +36,7 @@ def test_running_kda_shuffles_once_by_player(spark, sf001, no_adaptive):
 def test_leaderboard_ranks_after_partial_sums(spark, sf001, no_adaptive):
     plan = executed(dmg.leaderboard(feeds.damage(spark, sf001)))
     assert "Expand" in plan and "WindowGroupLimit" in plan
+    assert "SortAggregate" not in plan
     assert shuffles(plan) == 2
     assert "PushedFilters: [IsNotNull(ts), IsNotNull(damage_amount)]" in plan
     assert not any(p in plan for p in PYTHON_NODES)
