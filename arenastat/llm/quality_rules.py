@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenastat.llm.text import WORD, words
+from arenastat.llm.text import WORD, computed_once, words
 
 # Rule name -> condition over the measurements; its position is its bit. Append new rules, never reorder.
 RULES: dict[str, str] = {
@@ -91,7 +91,8 @@ def measure(docs: DataFrame, text: str = "text", name: str = "measured") -> Data
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
         "n_upper": _removed(F.col("_text"), r"\p{Lu}"),
     }
-    return staged.select("_row.*", F.struct(*[values[m].cast("long").alias(m) for m in MEASURES]).alias(name))
+    measured = F.struct(*[values[m].cast("long").alias(m) for m in MEASURES])
+    return computed_once(staged, "_measured", measured).select("_row.*", F.col("_measured").alias(name))
 
 
 def ledger(docs: DataFrame, text: str = "text", measured: str = "measured", failed: str = "failed") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenastat.llm.labels import TRAINING_ROWS, labelled_documents
-from arenastat.llm.text import words
+from arenastat.llm.text import computed_once, words
 from arenastat.session import run_dir, write_table
 
 # A table of sites up to this many rows is broadcast; a larger one is joined by a shuffle.
@@ -50,8 +50,8 @@ def text_features(docs: DataFrame, text_col: str) -> DataFrame:
         1 - F.size(F.array_distinct(held)) / n,
         F.coalesce(1 - F.size(F.array_distinct("_phrases")) / F.size("_phrases"), F.lit(0.0)),
     )
-    return staged.withColumn("_features", F.struct(*[v.cast("double").alias(f) for v, f in zip(values, FEATURES)])).drop(
-        "_words", "_phrases")
+    features = F.struct(*[v.cast("double").alias(f) for v, f in zip(values, FEATURES)])
+    return computed_once(staged, "_features", features).drop("_words", "_phrases")
 
 
 def fit_text_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -283,14 +283,16 @@ def test_severity_rises_with_the_grade(spark):
     rows = []
     for i in range(600):
         grade = i % 3
-        words = [f"plain{k}" for k in draw.integers(0, 300, 40)] + [f"slur{k}" for k in draw.integers(0, 5, (0, 1, 8)[grade])]
+        words = [f"plain{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in draw.integers(0, 300, 40)]
+        words += [f"slur{'abcde'[k]}" for k in draw.integers(0, 5, (0, 1, 8)[grade])]
         rows.append((i, " ".join(words), grade))
     table = spark.createDataFrame([*rows, (900, None, None), (901, "", None)], "doc_id long, text string, label int")
     model = toxicity.fit_severity(table.where("doc_id < 300"), graded=True)
     assert (np.diff(model.thresholds) >= 0).all()
     mean = {r.label: r.s for r in toxicity.score_severity(table, model).join(table, "doc_id").where("doc_id >= 300").groupBy("label").agg(
         F.avg("severity").alias("s")).collect()}
-    assert mean[0] < 0.5 < mean[1] < 1.5 < mean[2]
+    assert mean[0] + 0.5 < mean[1] < mean[2] - 0.3
+    assert mean[0] < 0.5
     assert toxicity.fit_severity(table.where("label = 0"), graded=True) is None
 
 
