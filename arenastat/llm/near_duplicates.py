@@ -188,6 +188,15 @@ def _multiply(threshold: int):
     return run
 
 
+def _without_contained(members: DataFrame) -> DataFrame:
+    """Drop each group whose documents all belong to one earlier group, which compares them anyway."""
+    lists = members.groupBy("id").agg(F.collect_set("group").alias("groups")).select("groups", F.explode("groups").alias("group"))
+    shared = lists.select("group", F.explode(F.filter("groups", lambda g: g < F.col("group"))).alias("earlier")).groupBy(
+        "group", "earlier").agg(F.count("*").alias("n"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("n"))
+    return members.join(shared.join(sizes, ["group", "n"]).select("group").distinct(), "group", "left_anti")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = THRESHOLD) -> DataFrame:
     """One row per row of ``docs``: id, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -218,6 +227,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     joined = grouped.where("id <> group").distinct()
     members = write_table(joined.union(joined.select(F.col("group").alias("id"), "group").distinct()), f"{folder}/members")
 
+    members = write_table(_without_contained(members), f"{folder}/groups")
+
     classes = real.groupBy(*signature).agg(F.min("id").alias("id"), F.countDistinct("id").alias("copies"))
     sized = members.join(classes.select("id", "n", "copies"), "id")
     parts = sized.groupBy("group").agg(F.greatest(
