@@ -6,8 +6,9 @@ Only blocks that can hold a link are multiplied:
 
 1. Documents with equal shingle sets form a class; one representative joins.
 2. A representative of n shingles is indexed under its first
-   n - ceil(0.8 n) + 1 shingles only, in an order that is the same for all.
-   Two sets with a similarity of 0.8 always share one of these.
+   n - ceil(0.8 n) + l shingles only, in an order that is the same for all.
+   Two sets with a similarity of 0.8 always share l of these, for the smaller l
+   of the two. A set that shares fewer with all others together has no partner.
 3. All representatives under one shingle join the group of the smallest among
    them. So every possible link lies inside some group, and a document joins
    few groups however many shingles it shares.
@@ -81,6 +82,11 @@ def _frequent(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
     return values[order], (len(values) - order).astype(np.int64)
 
 
+def _must_share(n):
+    """l for a set of ``n`` shingles, as a number or a column."""
+    return 1 + n // 10 if isinstance(n, int) else 1 + F.floor(n / 10)
+
+
 def _describe(threshold: int, shared):
     """Per document: set size, a 128-bit signature of the set, and the shingles it is indexed under."""
 
@@ -93,7 +99,7 @@ def _describe(threshold: int, shared):
                 sizes.append(n)
                 first.append(int(mix(own).sum(dtype=np.uint64).view(np.int64)) if n else 0)
                 second.append(int(mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)) if n else 0)
-                kept = n + (-threshold * n // 100) + 1 if n else 0
+                kept = n + (-threshold * n // 100) + _must_share(n) if n else 0
                 if len(frequent) and n:
                     at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
                     own = own[np.argsort(np.where(frequent[at] == own, rank[at], 0), kind="stable")]
@@ -189,12 +195,13 @@ def _multiply(threshold: int):
 
 
 def _without_contained(members: DataFrame) -> DataFrame:
-    """Drop each group whose documents all belong to one earlier group, which compares them anyway."""
+    """Drop groups of one, and each group whose documents all belong to one earlier group, which compares them anyway."""
     lists = members.groupBy("id").agg(F.collect_set("group").alias("groups")).select("groups", F.explode("groups").alias("group"))
     shared = lists.select("group", F.explode(F.filter("groups", lambda g: g < F.col("group"))).alias("earlier")).groupBy(
         "group", "earlier").agg(F.count("*").alias("n"))
     sizes = members.groupBy("group").agg(F.count("*").alias("n"))
-    return members.join(shared.join(sizes, ["group", "n"]).select("group").distinct(), "group", "left_anti")
+    needless = shared.join(sizes, ["group", "n"]).select("group").union(sizes.where("n = 1").select("group"))
+    return members.join(needless.distinct(), "group", "left_anti")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = THRESHOLD) -> DataFrame:
@@ -223,13 +230,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     postings = real.groupBy(*signature).agg(F.min("id").alias("id"), F.first("index").alias("index")).select(
         "id", F.explode("index").alias("shingle"))
     under = Window.partitionBy("shingle").orderBy("id")
-    grouped = postings.select("id", F.first("id").over(under.rowsBetween(Window.unboundedPreceding, 0)).alias("group"))
-    joined = grouped.where("id <> group").distinct()
-    members = write_table(joined.union(joined.select(F.col("group").alias("id"), "group").distinct()), f"{folder}/members")
-
-    members = write_table(_without_contained(members), f"{folder}/groups")
-
+    met = postings.select(
+        "id", F.first("id").over(under.rowsBetween(Window.unboundedPreceding, 0)).alias("group"), F.lead("id").over(under).alias("next"))
+    hits = write_table(
+        met.where("id <> group or next is not null").groupBy("id", "group").agg(F.count("*").alias("hits")), f"{folder}/hits")
     classes = real.groupBy(*signature).agg(F.min("id").alias("id"), F.countDistinct("id").alias("copies"))
+    least = _must_share(F.ceil(F.col("n") * threshold / 100))
+    able = hits.groupBy("id").agg(F.sum("hits").alias("hits")).join(classes, "id").where(F.col("hits") >= least).select("id")
+    members = hits.join(able, "id").select("id", "group")
+    members = write_table(_without_contained(members), f"{folder}/groups")
     sized = members.join(classes.select("id", "n", "copies"), "id")
     parts = sized.groupBy("group").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("parts"))
