@@ -20,7 +20,6 @@ from arenastat.session import run_dir, shuffle_partitions, write_table
 
 DAMPING = 0.85
 TOLERANCE = 1e-11
-MAX_STEPS = 300
 CHECK_EVERY = 10
 EDGES_PER_PARTITION = 1_000_000
 
@@ -35,10 +34,12 @@ def kill_graph(kills: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def rank(kills: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE,
-         max_steps: int = MAX_STEPS) -> DataFrame:
+def rank(kills: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Score per player: the unique stationary vector summing to 1.
 
+    After t steps the scores are off by at most 2 * damping**t in total, so
+    the step that reaches the tolerance is known beforehand.
+
     Each step's scores are written as a table below the shared folder and
     read back, which cuts the lineage and computes each step once.
     """
@@ -49,11 +50,10 @@ def rank(kills: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANC
     # About a million edges per partition, and at least one partition per core.
     parts = max(spark.sparkContext.defaultParallelism, math.ceil(edges.count() / EDGES_PER_PARTITION))
     with shuffle_partitions(spark, parts):
-        return _iterate(spark, work, nodes, edges, damping, tolerance, max_steps)
+        return _iterate(spark, work, nodes, edges, damping, tolerance)
 
 
-def _iterate(spark, work: str, nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float,
-             max_steps: int) -> DataFrame:
+def _iterate(spark, work: str, nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     senders = edges.select(F.col("src").alias("player")).distinct().withColumn("sends", F.lit(True))
     scores = write_table(
         nodes.join(senders, "player", "left").select("player", F.coalesce("sends", F.lit(False)).alias("sends")),
@@ -64,7 +64,7 @@ def _iterate(spark, work: str, nodes: DataFrame, edges: DataFrame, damping: floa
         return scores.select("player", F.lit(0.0).alias("score"))
     scores = write_table(scores.withColumn("score", F.lit(1.0 / n)), f"{work}/step=0")
     previous = scores
-    for step in range(1, max_steps + 1):
+    for step in range(1, math.ceil(math.log(tolerance / 2, damping)) + 1):
         dangling = scores.where(~F.col("sends")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
         flow = edges.join(scores.select(F.col("player").alias("src"), "score"), "src").groupBy("dst").agg(
             F.sum(F.col("score") * F.col("p")).alias("inflow")

@@ -1,13 +1,10 @@
-"""Elo ratings updated per event-time epoch.
+"""Player strengths from who killed whom, by the Bradley-Terry model.
 
-Every kill is a win of the killer over the victim. Within one epoch (an hour
-by default) all kills are rated against the ratings at the epoch's start:
-with Rk and Rv those ratings, E = 1 / (1 + 10^((Rv - Rk) / 400)) and the
-killer gains K(1 - E) while the victim loses the same. The epoch's changes
-are summed per player and applied together. Each epoch is therefore one
-distributed join and aggregation; only the epochs (a few per day) run in
-sequence, and each epoch's ratings are stored as a table, cutting lineage.
-Ratings always sum to 1500 times the number of players.
+The odds that one player kills another, when one of them dies by the other, are
+the ratio of their strengths. The most likely strengths are found by repeated
+distributed passes over (pair, count) rows, which are far fewer than kills.
+Every player also has one imagined win and loss against a player of strength
+1. This keeps players with few fights near the middle, and all ratings finite.
 """
 
 from __future__ import annotations
@@ -15,51 +12,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenastat.functions.timewin import floor_to
 from arenastat.session import run_dir, write_table
 
-BASE_RATING = 1500.0
-K_FACTOR = 32.0
-EPOCH_S = 3600
+MIDDLE = 1500.0
+TOLERANCE = 0.01
+PRIOR = 1.0
 
 
-def epoch_elo(kills: DataFrame, epoch_s: int = EPOCH_S, k: float = K_FACTOR, base: float = BASE_RATING) -> DataFrame:
-    """Rating, kills and deaths per player after replaying the epochs in time order.
+def strengths(kills: DataFrame, prior: float = PRIOR, tolerance: float = TOLERANCE) -> DataFrame:
+    """``player``, ``rating``, ``kills`` and ``deaths`` of everyone in a kill between two different players.
 
-    Kills need ts, killer and victim, with killer different from victim;
-    re-deliveries count.
+    A rating is 1500 + 400 * log10(strength), so 400 points are ten to one.
+    Passes run until no rating moves by ``tolerance`` points. The time and order
+    of kills don't matter; re-deliveries count.
     """
     spark = kills.sparkSession
-    work = run_dir(spark, "epoch_elo")
-    fights = write_table(
-        kills.where(F.col("ts").isNotNull() & F.col("killer").isNotNull() & F.col("victim").isNotNull()
-                    & (F.col("killer") != F.col("victim")))
-        .select(floor_to("ts", epoch_s).alias("epoch"), "killer", "victim"),
-        f"{work}/fights",
-    )
-    players = fights.select(F.explode(F.array("killer", "victim")).alias("player")).distinct()
-    ratings = write_table(players.select("player", F.lit(base).alias("rating")), f"{work}/epoch=start")
-    epochs = [r.epoch for r in fights.select("epoch").distinct().orderBy("epoch").collect()]
-    for i, epoch in enumerate(epochs):
-        batch = fights.where(F.col("epoch") == F.lit(epoch))
-        rk = ratings.select(F.col("player").alias("killer"), F.col("rating").alias("rk"))
-        rv = ratings.select(F.col("player").alias("victim"), F.col("rating").alias("rv"))
-        rated = batch.join(rk, "killer").join(rv, "victim").withColumn(
-            "gain", F.lit(k) * (F.lit(1.0) - F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("rv") - F.col("rk")) / 400.0)))
-        )
-        changes = rated.select(F.explode(F.array(
-            F.struct(F.col("killer").alias("player"), F.col("gain").alias("change")),
-            F.struct(F.col("victim").alias("player"), (-F.col("gain")).alias("change")),
-        )).alias("c")).groupBy(F.col("c.player").alias("player")).agg(F.sum("c.change").alias("change"))
-        ratings = write_table(
-            ratings.join(changes, "player", "left").select(
-                "player", (F.col("rating") + F.coalesce("change", F.lit(0.0))).alias("rating")),
-            f"{work}/epoch={i}",
-        )
-    tallies = fights.select(F.explode(F.array(
-        F.struct(F.col("killer").alias("player"), F.lit(1).alias("k"), F.lit(0).alias("d")),
-        F.struct(F.col("victim").alias("player"), F.lit(0).alias("k"), F.lit(1).alias("d")),
-    )).alias("t")).groupBy(F.col("t.player").alias("player")).agg(
-        F.sum("t.k").cast("long").alias("kills"), F.sum("t.d").cast("long").alias("deaths")
-    )
-    return ratings.join(tallies, "player").select("player", "rating", "kills", "deaths")
+    work = run_dir(spark, "player_strengths")
+    wins = kills.where("killer <> victim").groupBy("killer", "victim").agg(F.count("*").alias("n"))
+    sides = F.explode(F.array(
+        F.struct(F.col("killer").alias("player"), F.col("victim").alias("other"), F.col("n").alias("won"), F.lit(0).cast("long").alias("lost")),
+        F.struct(F.col("victim").alias("player"), F.col("killer").alias("other"), F.lit(0).cast("long").alias("won"), F.col("n").alias("lost"))))
+    pairs = write_table(
+        wins.select(sides.alias("s")).select("s.*").groupBy("player", "other").agg(F.sum("won").alias("won"), F.sum("lost").alias("lost")),
+        f"{work}/pairs")
+    now = write_table(
+        pairs.groupBy("player").agg(F.sum("won").alias("kills"), F.sum("lost").alias("deaths")).withColumn("strength", F.lit(1.0)),
+        f"{work}/step=0")
+    step, moved = 0, float("inf")
+    while moved > tolerance:
+        step += 1
+        fights = pairs.join(now.select("player", F.col("strength").alias("own")), "player").join(
+            now.select(F.col("player").alias("other"), F.col("strength").alias("theirs")), "other")
+        met = fights.groupBy("player").agg(F.sum((F.col("won") + F.col("lost")) / (F.col("own") + F.col("theirs"))).alias("met"))
+        new = (F.col("kills") + prior) / (F.col("met") + 2 * prior / (F.col("strength") + 1))
+        stepped = write_table(now.join(met, "player").select(
+            "player", "kills", "deaths", new.alias("strength"), F.abs(400 * F.log10(new / F.col("strength"))).alias("moved")), f"{work}/step={step}")
+        moved = stepped.agg(F.max("moved")).first()[0] or 0.0
+        now = stepped.drop("moved")
+    return now.select("player", (MIDDLE + 400 * F.log10("strength")).alias("rating"), "kills", "deaths")

@@ -23,6 +23,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenastat.session import run_dir, write_table
+
 # Rows of the hottest key per chunk: big enough to amortise the extra
 # per-chunk rows, small enough for one task's sort to stay in memory.
 DEFAULT_TARGET_ROWS = 1 << 20
@@ -39,14 +41,13 @@ def chunk_width(df: DataFrame, keys: list[str], value: Column, target_rows: int
     ceil(rows / target_rows) buckets; the smallest such width wins. Using the
     key's own span keeps a key that is busy in a short stretch of time split,
     and the percentiles keep outliers (such as 1970 stamps) from stretching it.
-    Returns 0 (no splitting) when no key exceeds ``target_rows``.
+    Returns 0 (no splitting) when there are keys and none exceeds ``target_rows``.
     """
     if not keys:
-        n = df.count()
-        if n <= target_rows:
-            return 0
-        lo, hi = df.agg(F.percentile_approx(value, [0.01, 0.99], 100)).first()[0]
-        return max(1, int((hi - lo) / math.ceil(n / target_rows)))
+        # One order over the whole feed would be one task, so it is always split.
+        n, span = df.agg(F.count("*"), F.percentile_approx(value, [0.01, 0.99], 100)).first()
+        parts = max(math.ceil(n / target_rows), df.sparkSession.sparkContext.defaultParallelism)
+        return max(1, int((span[1] - span[0]) / parts)) if span else 1
     hot = df.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > target_rows)
     if hot.isEmpty():
         return 0
@@ -163,6 +164,8 @@ def dense_index(df: DataFrame, order: list, name: str = "index", partitions: int
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33) + 1)
     )
+    # Boundaries are sampled anew whenever the plan runs, so the numbered rows are stored once.
+    ranged = write_table(ranged, run_dir(df.sparkSession, "dense_index"))
     counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",

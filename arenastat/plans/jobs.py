@@ -356,6 +356,6 @@ def kill_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kl.trades(feeds.kills(spark, tables_dir))
 
 
-def player_rating_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def player_strengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     from arenastat.operators import ratings
-    return ratings.epoch_elo(feeds.kills(spark, tables_dir))
+    return ratings.strengths(feeds.kills(spark, tables_dir))

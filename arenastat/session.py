@@ -80,3 +80,31 @@ def shuffle_partitions(spark: SparkSession, n: int):
         yield
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """The file system of ``path``, through Spark's own Hadoop client, and the path as it takes it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if it is missing."""
+    files, target = _hadoop(spark, path)
+    files.mkdirs(target)
+
+
+def publish_once(df, folder: str, name: str) -> None:
+    """Store ``df`` as ``folder``/``name`` in one step; does nothing if that exists.
+
+    The rows are written under a hidden name first, so a reader of ``folder``
+    sees all files of ``name`` or none, and sees them once.
+    """
+    spark = df.sparkSession
+    files, target = _hadoop(spark, f"{folder}/{name}")
+    if files.exists(target):
+        return
+    hidden = f"{folder}/.{uuid.uuid4().hex}"
+    df.write.parquet(hidden)
+    if not files.rename(_hadoop(spark, hidden)[1], target):
+        raise OSError(f"could not publish {folder}/{name}")

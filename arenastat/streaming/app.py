@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arenastat.operators import render
+from arenastat.session import make_folder
 from arenastat.sources import feeds
 from arenastat.streaming import kda as kda_stream
 from arenastat.streaming import windows
@@ -67,6 +68,7 @@ def start_damage_filter(spark: SparkSession, layout: Layout, available_now: bool
 
 
 def on_time_hits(spark: SparkSession, layout: Layout) -> DataFrame:
+    make_folder(spark, f"{layout.work}/damage_on_time")  # the filter may not have written yet
     return spark.readStream.schema(windows.ON_TIME_HITS).parquet(f"{layout.work}/damage_on_time")
 
 

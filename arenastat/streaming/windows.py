@@ -47,6 +47,7 @@ from arenastat.functions.timewin import (
 )
 from arenastat.operators.quality import clock
 from arenastat.operators.scan import DEFAULT_TARGET_ROWS
+from arenastat.session import publish_once
 
 ON_TIME_HITS = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -97,8 +98,8 @@ class LateFilter:
         on_time = clocked.where(F.col("clock_ts").isNull() | ~late).select(
             "seq", "ts", "attacker", "damage_amount", F.lit(batch_id).cast("long").alias("batch_id")
         )
-        (on_time.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.staging_dir))
+        # The board query has read a published batch, so a replay must not give it new files.
+        publish_once(on_time.drop("batch_id"), self.staging_dir, f"batch_id={batch_id}")
         newest = hits.agg(F.max("ts")).first()[0]
         latest = max([t for t in (carried, newest) if t is not None], default=None)
         # One clock row per batch, even an empty one, so the next batch reads only this row.

@@ -1,4 +1,4 @@
-"""Small hand-built cases: the application's own examples and the edges around them.
+"""Small hand-built cases for the rules of each statistic and the edges around them.
 
 Player names are single letters; every event is at 2026-01-01T00:00:00Z
 unless a case says otherwise.
@@ -39,29 +39,29 @@ def movement_df(spark, rows):
 
 
 def test_fanout_without_assists(spark):
-    rows = kl.fanout(kills_df(spark, [("A", "B", [])])).orderBy("pos").collect()
-    assert [(r.player, r.kills, r.deaths, r.assists) for r in rows] == [("A", 1, 0, 0), ("B", 0, 1, 0)]
+    rows = kl.fanout(kills_df(spark, [("kite", "moss", []), ("moss", "fern", [])])).orderBy("seq", "pos").collect()
+    assert [(r.seq, r.player, r.kills - r.deaths) for r in rows] == [(1, "kite", 1), (1, "moss", -1), (2, "moss", 1), (2, "fern", -1)]
 
 
-def test_fanout_with_two_assists(spark):
-    rows = kl.fanout(kills_df(spark, [("A", "B", ["C", "D"])])).orderBy("pos").collect()
-    assert len(rows) == 4
-    assert [(r.pos, r.player, r.assists) for r in rows[2:]] == [(2, "C", 1), (3, "D", 1)]
+def test_fanout_adds_a_row_per_assistant(spark):
+    for n in (1, 3, 5):
+        helpers = [f"helper{i}" for i in range(n)]
+        rows = kl.fanout(kills_df(spark, [("kite", "moss", helpers)])).where("assists = 1").orderBy("pos").collect()
+        assert [(r.pos, r.player) for r in rows] == [(2 + i, h) for i, h in enumerate(helpers)]
 
 
-def test_ratio_formula_and_zero_deaths(spark):
-    # 2 kills, 2 deaths, 1 assist for A; 3 kills and no death for Z.
-    rows = [("A", "X", []), ("A", "X", []), ("X", "A", []), ("X", "A", []), ("Y", "X", ["A"]),
-            ("Z", "Q", []), ("Z", "Q", []), ("Z", "Q", [])]
-    totals = {r.player: r for r in kl.totals(kills_df(spark, rows)).collect()}
-    assert (totals["A"].kills, totals["A"].deaths, totals["A"].assists, totals["A"].ratio) == (2, 2, 1, 1.25)
-    assert totals["Z"].ratio == 3.0
+def test_an_assist_is_worth_half_a_kill(spark):
+    # kite: 5 kills, 3 assists, 4 deaths; fern: 1 assist and never died.
+    rows = [*[("kite", "oak", [])] * 5, *[("oak", "kite", [])] * 4, *[("oak", "ash", ["kite"])] * 3, ("ash", "oak", ["fern"])]
+    ratio = {r.player: r.ratio for r in kl.totals(kills_df(spark, rows)).collect()}
+    assert ratio["kite"] == round(6.5 / 4, 2) and ratio["fern"] == 0.5
 
 
-def test_state_threading(spark):
-    running = kl.running(kills_df(spark, [("A", "B", []), ("A", "B", []), ("C", "A", [])]))
-    last = running.where("player = 'A'").orderBy(F.desc("seq"), F.desc("pos")).first()
-    assert (last.kills, last.deaths, last.assists, last.ratio) == (2, 1, 0, 2.0)
+def test_running_counters_follow_each_report(spark):
+    rows = [("kite", "oak", []), ("oak", "kite", []), ("ash", "oak", ["kite"]), ("oak", "kite", []), ("kite", "ash", [])]
+    seen = kl.running(kills_df(spark, rows)).where("player = 'kite'").orderBy("seq").collect()
+    assert [(r.kills, r.deaths, r.assists) for r in seen] == [(1, 0, 0), (1, 1, 0), (1, 1, 1), (1, 2, 1), (2, 2, 1)]
+    assert [r.ratio for r in seen] == [1.0, 1.0, 1.5, 0.75, 1.25]
 
 
 @pytest.mark.parametrize("k,d,a,want", [(0, 4, 1, 0.12), (0, 20, 1, 0.03), (1, 20, 1, 0.07)])
@@ -90,11 +90,10 @@ def test_null_assistants_and_null_names(spark):
     assert sorted((r.seq, r.pos, r.player) for r in rows) == [(1, 0, "A"), (1, 1, "B"), (2, 1, "C"), (2, 2, "D")]
 
 
-def test_damage_accumulates_and_ranks(spark):
-    totals = {r.attacker: r.total_damage for r in dmg.totals(damage_df(spark, [("C", 100, 0), ("C", 50, 0), ("A", 70, 0)])).collect()}
-    assert totals == {"C": 150, "A": 70}
-    top = dmg.top_n(damage_df(spark, [("C", 100, 0), ("A", 300, 0), ("B", 200, 0)])).orderBy("rank").collect()
-    assert [(r.attacker, r.total_damage) for r in top] == [("A", 300), ("B", 200), ("C", 100)]
+def test_damage_adds_up_per_attacker_and_ranks(spark):
+    hits = damage_df(spark, [("oak", 25, 0), ("ash", 475, 1), ("oak", 325, 2), ("fern", 0, 3), ("oak", 175, 4)])
+    assert {r.attacker: r.total_damage for r in dmg.totals(hits).collect()} == {"oak": 525, "ash": 475, "fern": 0}
+    assert [(r.rank, r.attacker) for r in dmg.top_n(hits).orderBy("rank").collect()] == [(1, "oak"), (2, "ash"), (3, "fern")]
 
 
 def test_ties_go_to_the_first_seen_and_three_are_kept(spark):
@@ -102,12 +101,22 @@ def test_ties_go_to_the_first_seen_and_three_are_kept(spark):
     assert [r.attacker for r in top.collect()] == ["B", "Z", "A"]
 
 
-def test_board_merge_is_additive_and_keeps_left_order(spark):
-    left = dmg.board(damage_df(spark, [("C", 100, 0)]))
-    right = dmg.board(damage_df(spark, [("C", 50, 1), ("A", 80, 2)]))
+def test_merged_boards_add_up_and_keep_their_order(spark):
+    left = dmg.board(damage_df(spark, [("oak", 25, 0), ("ash", 600, 1)]))
+    right = dmg.board(damage_df(spark, [("fern", 900, 0), ("ash", 75, 1), ("elm", 5, 2)]))
     merged = dmg.merge_boards(left, right).orderBy("board_order").collect()
-    assert [(r.attacker, r.total_damage, r.board_order) for r in merged] == [("C", 150, 1), ("A", 80, 2)]
-    assert [(r.attacker, r.total_damage) for r in left.collect()] == [("C", 100)]
+    assert [(r.attacker, r.total_damage, r.board_order) for r in merged] == [("oak", 25, 1), ("ash", 675, 2), ("fern", 900, 3), ("elm", 5, 4)]
+    assert left.count() == 2
+
+
+def test_many_merged_attackers_get_every_position_once(spark):
+    hits = spark.range(12_000).select(
+        F.col("id").alias("seq"), F.timestamp_seconds(F.lit(1_767_225_600) + F.col("id") % 50).alias("ts"),
+        F.concat(F.lit("p"), "id").alias("attacker"), F.lit("T").alias("target"), F.lit(5).cast("long").alias("damage_amount"))
+    merged = dmg.merge_boards(dmg.board(hits.where("seq % 2 = 0")), dmg.board(hits.where("seq % 2 = 1"))).orderBy("board_order").collect()
+    assert [r.board_order for r in merged] == list(range(1, 12_001))
+    ids = [int(r.attacker[1:]) for r in merged]
+    assert ids == sorted(ids, key=lambda i: (i % 2, i % 50, i))
 
 
 def test_sliding_membership(spark):
@@ -122,13 +131,13 @@ def test_leaderboard_lines(spark):
     assert lines[50] == "[DMG 30s] TOP: D (1)"
 
 
-def test_pythagoras_first_point_and_steps(spark):
+def test_a_path_adds_up_its_steps(spark):
     got = {r.player: r.distance for r in mv.distance_total(movement_df(spark, [
-        ("P", 0.0, 0.0, 0), ("P", 3.0, 4.0, 1),
-        ("F", 10.0, 10.0, 0),
-        ("S", 0.0, 0.0, 0), ("S", 0.0, 3.0, 1), ("S", 4.0, 3.0, 2),
+        ("once", 700.0, 20.0, 0),
+        ("square", 0.0, 0.0, 0), ("square", 0.0, 8.0, 1), ("square", 8.0, 8.0, 2), ("square", 8.0, 0.0, 3), ("square", 0.0, 0.0, 4),
+        ("slope", 1.0, 1.0, 0), ("slope", 6.0, 13.0, 1), ("slope", 6.0, 13.0, 2), ("slope", 14.0, 28.0, 3),
     ])).collect()}
-    assert got == {"P": 5.0, "F": 0.0, "S": 7.0}
+    assert got == {"once": 0.0, "square": 32.0, "slope": 30.0}
 
 
 def test_step_across_a_window_boundary_counts_in_neither(spark):
@@ -136,13 +145,13 @@ def test_step_across_a_window_boundary_counts_in_neither(spark):
     assert sorted((int((r.window_start - T0N).total_seconds()), r.distance) for r in rows) == [(0, 0.0), (20, 0.0)]
 
 
-def test_distance_merge_skips_the_joining_segment(spark):
+def test_merged_paths_leave_out_the_step_between_them(spark):
     parts = spark.createDataFrame(
-        [("A", 0, 10.0, (5.0, 5.0)), ("A", 1, 7.0, (9.0, 9.0)), ("B", 0, 10.0, (5.0, 5.0))],
+        [("oak", 0, 2.5, (1.0, 2.0)), ("oak", 1, 40.0, (900.0, 3.0)), ("ash", 1, 0.0, (4.0, 4.0)), ("elm", 0, 6.0, (7.0, 8.0)), ("elm", 1, 0.0, None)],
         "player string, side int, distance double, last struct<x:double,y:double>",
     )
     got = {r.player: (r.distance, r.last_x, r.last_y) for r in mv.merge_trackers(parts).collect()}
-    assert got == {"A": (17.0, 9.0, 9.0), "B": (10.0, 5.0, 5.0)}
+    assert got == {"oak": (42.5, 900.0, 3.0), "ash": (0.0, 4.0, 4.0), "elm": (6.0, 7.0, 8.0)}
 
 
 def test_console_lines(spark):

@@ -1,10 +1,15 @@
 """Approximate, iterative and learned jobs against exact computations on the same tables."""
 
+import os
+from datetime import datetime, timedelta, timezone
+
 import duckdb
 import numpy as np
 import pytest
 
+from arenastat.operators import learned
 from arenastat.plans import jobs
+from arenastat.sources.feeds import MOVEMENT_SCHEMA
 
 
 def duck_rows(sql):
@@ -107,7 +112,6 @@ def _auc(flagged, cleared):
 
 
 def test_cheat_score_ranks_cheaters_first(spark):
-    import os
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     got = {r.player: r.score for r in jobs.cheat_score(spark, tables).collect()}
     roster = duck_rows(f"SELECT player, flagged FROM '{tables}/player_roster.parquet'")
@@ -116,8 +120,8 @@ def test_cheat_score_ranks_cheaters_first(spark):
     active = {p for p, in duck_rows(f"SELECT player FROM '{tables}/movement_feed.parquet' GROUP BY 1 HAVING count(*) >= 100")}
     flagged = [got[p] for p, f in roster if f is True and p in active]
     cleared = [got[p] for p, f in roster if f is False and p in active]
-    if len(flagged) >= 10 and len(cleared) >= 10:
-        assert _auc(flagged, cleared) >= 0.8
+    assert len(flagged) >= 5 and len(cleared) >= 5
+    assert _auc(flagged, cleared) >= 0.8
 
 
 def test_anomaly_scores_cover_every_session(spark, sf001):
@@ -128,26 +132,33 @@ def test_anomaly_scores_cover_every_session(spark, sf001):
     assert scores.where("score < 0 OR score IS NULL").count() == 0
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_epoch_ratings_match_a_replay(spark, request, which):
-    tables = request.getfixturevalue(which)
-    rows = duck_rows(f"""SELECT epoch_us(ts) // 3600000000 AS h, killer, victim FROM '{tables}/kill_feed.parquet'
-                         WHERE ts IS NOT NULL AND killer IS NOT NULL AND victim IS NOT NULL AND killer <> victim""")
+def test_planted_anomalies_rank_first(spark):
+    """Made-up walks: 40 ordinary players and one each who runs, teleports, stands still or leaves the map."""
+    draw, start, rows = np.random.default_rng(8), datetime(2026, 1, 2, 18, tzinfo=timezone.utc), []
+    for p in range(44):
+        odd = {40: "runs", 41: "teleports", 42: "stands", 43: "leaves"}.get(p)
+        x = y = 500.0
+        for i in range(400):
+            step = draw.uniform(2, 8) * (6 if odd == "runs" else 1) * (odd != "stands" and draw.random() > 0.1)
+            turn = draw.uniform(0, 6.283)
+            x, y = (min(max(v + step * f(turn), 0), 1000) for v, f in ((x, np.cos), (y, np.sin)))
+            if odd == "teleports" and i % 20 == 0:
+                x = 1000 - x + 100 * (x == 500)
+            out = odd == "leaves" and i % 25 == 0
+            rows.append((len(rows) + 1, start + timedelta(seconds=0.3 * i), odd or f"p{p}", float(x) + 900 * out, float(y)))
+    scores = learned.movement_anomalies(spark.createDataFrame(rows, MOVEMENT_SCHEMA)).orderBy("score", ascending=False).collect()
+    assert {r.player for r in scores[:4]} == {"runs", "teleports", "stands", "leaves"}
+
+
+def test_strengths_rank_players_as_a_replay_does(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = duck_rows(f"""SELECT killer, victim FROM '{tables}/kill_feed.parquet' WHERE killer <> victim ORDER BY seq""")
     rating = {}
-    for _, k, v in rows:
-        rating.setdefault(k, 1500.0)
-        rating.setdefault(v, 1500.0)
-    for h in sorted({r[0] for r in rows}):
-        change = {}
-        for _, k, v in (r for r in rows if r[0] == h):
-            e = 1 / (1 + 10 ** ((rating[v] - rating[k]) / 400))
-            change[k] = change.get(k, 0.0) + 32 * (1 - e)
-            change[v] = change.get(v, 0.0) - 32 * (1 - e)
-        for p, c in change.items():
-            rating[p] += c
-    got = {r.player: r for r in jobs.player_rating_epochs(spark, tables).collect()}
-    assert set(got) == set(rating)
-    for p, want in rating.items():
-        assert got[p].rating == pytest.approx(want, rel=1e-9)
-    assert sum(r.rating for r in got.values()) == pytest.approx(1500.0 * len(got), rel=1e-9)
-    assert sum(r.kills for r in got.values()) == len(rows) == sum(r.deaths for r in got.values())
+    for k, v in rows:
+        a, b = rating.get(k, 1500.0), rating.get(v, 1500.0)
+        gain = 32 / (1 + 10 ** ((a - b) / 400))
+        rating[k], rating[v] = a + gain, b - gain
+    got = {r.player: r for r in jobs.player_strengths(spark, tables).collect()}
+    assert set(got) == set(rating) and sum(r.kills for r in got.values()) == len(rows) == sum(r.deaths for r in got.values())
+    ranks = [np.argsort(np.argsort([of[p] for p in sorted(got)])) for of in (rating, {p: r.rating for p, r in got.items()})]
+    assert np.corrcoef(*ranks)[0, 1] > 0.6
