@@ -13,9 +13,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of one block of a shard, and of one part; both are sorted within a task.
-BLOCK_ROWS = 1 << 20
-PARTS = 96
+# Rows of one block of a shard, and about of one part; both are sorted within a task.
+BLOCK_ROWS = 1 << 16
+# Blocks grow instead of becoming more than this, which bounds the matrix on the driver.
+MOST_BLOCKS = 2048
+LEAST_PARTS = 96
 
 
 def communication_matrix(sent: list[int], received: list[int], seed: int) -> np.ndarray:
@@ -51,7 +53,7 @@ def _hypergeometric(draw: np.random.Generator, good: int, bad: int, n: int) -> i
     return min(high, max(low, round(draw.normal(n * share, spread))))
 
 
-def shuffle_into_shards(docs: DataFrame, id_col: str = "doc_id", shards: int = 24, seed: int = 0, parts: int = PARTS) -> DataFrame:
+def shuffle_into_shards(docs: DataFrame, id_col: str = "doc_id", shards: int = 24, seed: int = 0, parts: int = LEAST_PARTS) -> DataFrame:
     """``docs`` with ``shard`` (int, from 0) and ``slot`` (long, gapless from 0 in each shard).
 
     Whole rows move, and every column is kept; columns named shard or slot are
@@ -59,19 +61,22 @@ def shuffle_into_shards(docs: DataFrame, id_col: str = "doc_id", shards: int = 2
     fewer rows than shards, the last shards are empty. The same rows and seed
     give the same result; only rows that are equal throughout may swap places.
 
-    The driver holds one count per part and the drawn matrix: ``parts`` times
-    the number of blocks, one block per shard and million rows.
+    There are at least ``parts`` parts. The driver holds one count per part and
+    the drawn matrix of parts by blocks, about ``MOST_BLOCKS`` squared at most.
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
     row = [F.col(c) for c, kind in docs.dtypes if "map" not in kind and "variant" not in kind]
+    rows = docs.count()
+    block_rows = max(BLOCK_ROWS, -(-rows // MOST_BLOCKS))
+    parts = max(parts, -(-rows // block_rows))
     place = F.xxhash64(F.lit(seed), F.col(id_col))
     part = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(id_col)), F.lit(parts)).cast("int")
     counts = {r["p"]: r["n"] for r in docs.groupBy(part.alias("p")).agg(F.count("*").alias("n")).collect()}
     sent = [counts.get(p, 0) for p in range(parts)]
     total = sum(sent)
     sizes = [total // shards + (s < total % shards) for s in range(shards)]
-    blocks = [(s, b, n // per + (b < n % per)) for s, n in enumerate(sizes) for per in [max(1, -(-n // BLOCK_ROWS))]
+    blocks = [(s, b, n // per + (b < n % per)) for s, n in enumerate(sizes) for per in [max(1, -(-n // block_rows))]
               for b in range(per)]
     matrix = communication_matrix(sent, [n for _, _, n in blocks], seed)
     upto = np.cumsum(matrix, axis=1)
