@@ -47,7 +47,7 @@ def site_quality(spark: SparkSession, tables: str) -> DataFrame:
     """The probability that each document is good, from its text and its site; kept from one half up."""
     docs = read(spark, tables, "documents")
     model = fit_text_model(docs, read(spark, tables, "labels"))
-    return score_quality(docs, model).select(
+    return score_quality(docs, model, columns=["doc_id"]).select(
         "doc_id", "text_odds", "site_rate", "quality", (F.col("quality") >= 0.5).alias("kept"))
 
 

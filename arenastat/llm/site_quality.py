@@ -10,6 +10,7 @@ differ. A document's site evidence leaves out the document itself.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,21 +105,26 @@ def _strength(sites: DataFrame, total: str, n: str, around: Column) -> float:
     return min(1e4, max(2.0, level / max(spread - chance, 1e-9) - 1))
 
 
-def score_quality(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_col: str = "text",
-                  host_col: str = "source", path_col: str = "lang") -> DataFrame:
+def score_quality(docs: DataFrame, model: TextModel, text_col: str = "text", host_col: str = "source",
+                  path_col: str = "lang", columns: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with ``text_odds``, ``site_rate`` and ``quality`` (the probability of a good document).
 
-    A null host or path is a site of its own; a null text is judged as empty.
-    Repeated rows count each. Old columns with the new names are replaced.
+    Texts are judged once and stored with ``columns`` of ``docs`` (all by
+    default), which the result has; name only those you need, so that texts
+    aren't stored again. A null host or path is a site of its own; a null text
+    is judged as empty. Repeated rows count each. Old columns with the new
+    names are replaced.
     """
     docs = docs.drop("text_odds", "site_rate", "quality")
+    kept = [c for c in docs.columns if columns is None or c in columns]
+    folder = run_dir(docs.sparkSession, "site-quality")
     host, path = (F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in (host_col, path_col))
-    judged = text_features(docs, text_col).withColumns({
-        "text_odds": _log_odds(model), "_host": host, "_path": path}).drop("_features")
+    judged = write_table(text_features(docs, text_col).select(
+        *kept, _log_odds(model).alias("text_odds"), host.alias("_host"), path.alias("_path")), f"{folder}/texts")
     judged = judged.withColumn("_good", 1 / (1 + F.exp(-F.col("text_odds"))))
     paths = write_table(
         judged.groupBy("_host", "_path").agg(F.sum("_good").alias("good"), F.count("*").alias("n")),
-        f"{run_dir(docs.sparkSession, 'site-quality')}/paths")
+        f"{folder}/paths")
     good, n = paths.agg(F.sum("good"), F.sum("n")).first()
     overall = good / n if n else 0.5
     hosts = paths.groupBy("_host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
@@ -132,4 +138,4 @@ def score_quality(docs: DataFrame, model: TextModel, id_col: str = "doc_id", tex
     site = (path_pull * own_host + F.col("good") - F.col("_good")) / (path_pull + F.col("n") - 1)
     scored = held.withColumn("site_rate", site)
     odds = F.col("text_odds") - model.base + _logit(F.col("site_rate"))
-    return scored.select(*docs.columns, "text_odds", "site_rate", (1 / (1 + F.exp(-odds))).alias("quality"))
+    return scored.select(*kept, "text_odds", "site_rate", (1 / (1 + F.exp(-odds))).alias("quality"))
