@@ -60,7 +60,11 @@ def running(kills: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFra
     The player's last row equals ``totals``. A hot player is scanned in
     seq-range chunks, so no task holds all of one player's deltas.
     """
-    deltas = fanout(kills)
+    return snapshots(fanout(kills), target_rows)
+
+
+def snapshots(deltas: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """The same from deltas as ``fanout`` gives them."""
     width = chunk_width(deltas, ["player"], F.col("seq"), target_rows)
     scanned = prefix_scan(
         deltas, ["player"], ["seq", "pos"], bucket(F.col("seq"), width),

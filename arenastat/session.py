@@ -88,23 +88,29 @@ def _hadoop(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path`` if it is missing."""
+def folder_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of what lies in ``path``; none if it is missing."""
     files, target = _hadoop(spark, path)
-    files.mkdirs(target)
+    return {f.getPath().getName() for f in files.listStatus(target)} if files.exists(target) else set()
 
 
-def publish_once(df, folder: str, name: str) -> None:
-    """Store ``df`` as ``folder``/``name`` in one step; does nothing if that exists.
+def publish_once(spark: SparkSession, tables: dict, folder: str, name: str) -> None:
+    """Store ``tables`` (name to DataFrame) below ``folder``/``name`` in one step; does nothing if that exists.
 
     The rows are written under a hidden name first, so a reader of ``folder``
     sees all files of ``name`` or none, and sees them once.
     """
-    spark = df.sparkSession
     files, target = _hadoop(spark, f"{folder}/{name}")
     if files.exists(target):
         return
     hidden = f"{folder}/.{uuid.uuid4().hex}"
-    df.write.parquet(hidden)
+    for table, df in tables.items():
+        df.write.parquet(f"{hidden}/{table}")
     if not files.rename(_hadoop(spark, hidden)[1], target):
         raise OSError(f"could not publish {folder}/{name}")
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a table that the caller wrote earlier in this run."""
+    files, target = _hadoop(spark, path)
+    files.delete(target, True)

@@ -2,8 +2,8 @@
 
 Each result stream writes its console lines, stamped ``[HH:MM:SS] `` with
 the wall clock at writing, to its own text sink with its own checkpoint.
-The queries share one session but nothing else, so a stopped query restarts
-alone from its checkpoint.
+Each result has two queries: one computes its rows, one writes them as lines.
+They share one session but no checkpoint, so a stopped query restarts alone.
 """
 
 from __future__ import annotations
@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arenastat.operators import render
-from arenastat.session import make_folder
 from arenastat.sources import feeds
 from arenastat.streaming import kda as kda_stream
-from arenastat.streaming import windows
+from arenastat.streaming import steps, windows
 
 
 @dataclass
@@ -48,62 +47,54 @@ def _lines(stream: DataFrame, layout: Layout, name: str, available_now: bool) ->
     return writer.start()
 
 
-def start_kda(spark: SparkSession, layout: Layout, available_now: bool = True,
-              max_files: int | None = None) -> StreamingQuery:
-    snapshots = kda_stream.running(feeds.stream(spark, "kill_feed", layout.kills_in, max_files))
-    return _lines(snapshots.select(render.kda_line().alias("line")), layout, "kda", available_now)
+def _jobs(layout: Layout) -> dict[str, tuple[steps.Steps, str, str]]:
+    """Per result: its steps, the feed they take and the folder that feed lands in."""
+    return {
+        "kda": (kda_stream.running(f"{layout.work}/kda"), "kill_feed", layout.kills_in),
+        "damage": (windows.boards(f"{layout.work}/damage"), "damage_feed", layout.damage_in),
+        "distance": (windows.paths(f"{layout.work}/distance"), "movement_feed", layout.movement_in),
+    }
 
 
-def start_damage_filter(spark: SparkSession, layout: Layout, available_now: bool = True,
-                        max_files: int | None = None) -> StreamingQuery:
-    """First stage of the leaderboard: the exact late-hit filter into staging."""
-    handler = windows.LateFilter(f"{layout.work}/damage_on_time", f"{layout.work}/damage_clock")
-    writer = (
-        feeds.stream(spark, "damage_feed", layout.damage_in, max_files)
-        .writeStream.foreachBatch(handler).queryName("damage_filter")
-        .option("checkpointLocation", layout.checkpoint("damage_filter"))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
-
-
-def on_time_hits(spark: SparkSession, layout: Layout) -> DataFrame:
-    make_folder(spark, f"{layout.work}/damage_on_time")  # the filter may not have written yet
-    return spark.readStream.schema(windows.ON_TIME_HITS).parquet(f"{layout.work}/damage_on_time")
+def start_steps(spark: SparkSession, layout: Layout, available_now: bool = True,
+                max_files: int | None = None) -> list[StreamingQuery]:
+    """Start the queries that compute each result from its landed feed."""
+    return [job.start(feeds.stream(spark, feed, landed, max_files), f"{name}_steps", available_now)
+            for name, (job, feed, landed) in _jobs(layout).items()]
 
 
-def start_damage(spark: SparkSession, layout: Layout, available_now: bool = True) -> StreamingQuery:
-    """Second stage of the leaderboard: windowed boards rendered as lines."""
-    board = windows.boards(on_time_hits(spark, layout))
-    return _lines(board.select(render.board_line(F.col("board")).alias("line")), layout, "damage", available_now)
-
-
-def start_distance(spark: SparkSession, layout: Layout, available_now: bool = True,
-                   max_files: int | None = None) -> StreamingQuery:
-    paths = windows.paths(feeds.stream(spark, "movement_feed", layout.movement_in, max_files))
-    return _lines(paths.select(render.distance_line().alias("line")), layout, "distance", available_now)
+def start_lines(spark: SparkSession, layout: Layout, available_now: bool = True) -> list[StreamingQuery]:
+    """Start the queries that write each result's published rows as lines."""
+    results = {
+        "kda": (kda_stream.SNAPSHOTS, render.kda_line()),
+        "damage": (windows.BOARDS, render.board_line(F.col("board"))),
+        "distance": (windows.PATHS, render.distance_line()),
+    }
+    return [_lines(steps.published_stream(spark, f"{layout.work}/{name}", schema).select(line.alias("line")),
+                   layout, name, available_now)
+            for name, (schema, line) in results.items()]
 
 
 def run_once(spark: SparkSession, layout: Layout) -> None:
-    """Process everything landed so far in every query, then stop.
-
-    The leaderboard's filter stage finishes before its board stage reads the
-    staging folder.
-    """
-    first = [start_kda(spark, layout), start_damage_filter(spark, layout), start_distance(spark, layout)]
-    for q in first:
-        q.awaitTermination()
-    start_damage(spark, layout).awaitTermination()
+    """Process everything landed so far in every query, then stop."""
+    for start in (start_steps, start_lines):
+        for query in start(spark, layout):
+            query.awaitTermination()
 
 
-def start_all(spark: SparkSession, layout: Layout) -> list[StreamingQuery]:
+def start_all(spark: SparkSession, layout: Layout, max_files: int | None = None) -> list[StreamingQuery]:
     """Run all queries continuously; returns their handles."""
-    return [
-        start_kda(spark, layout, available_now=False),
-        start_damage_filter(spark, layout, available_now=False),
-        start_damage(spark, layout, available_now=False),
-        start_distance(spark, layout, available_now=False),
-    ]
+    return [*start_steps(spark, layout, False, max_files), *start_lines(spark, layout, False)]
+
+
+def finish(spark: SparkSession, layout: Layout) -> None:
+    """After the queries have stopped: process what has landed, close all windows and write their lines."""
+    run_once(spark, layout)
+    for job, _, _ in _jobs(layout).values():
+        if job.close:
+            job.close_all(spark)
+    for query in start_lines(spark, layout):
+        query.awaitTermination()
 
 
 def read_lines(spark: SparkSession, layout: Layout) -> DataFrame:

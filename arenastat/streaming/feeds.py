@@ -92,21 +92,23 @@ def damage_totals_table(spark, path: str) -> MergedTable:
 class TotalsUpsert:
     """``foreachBatch`` handler merging each micro-batch's attacker totals into the stored table.
 
-    The batch id is the merge id, so a micro-batch replayed after a failure
-    is not added twice.
+    The merge id is the query's id, which its checkpoint holds, with the batch
+    id: a micro-batch replayed after a failure is not added twice, and a query
+    with a new checkpoint is not taken for a replay.
     """
 
     def __init__(self, table_path: str):
         self.table_path = table_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         hits = dmg.counted(batch)
         totals = hits.groupBy("attacker").agg(
             F.sum("damage_amount").cast("long").alias("total_damage"),
             F.count("*").alias("hits"),
             F.min(F.struct("ts", "seq")).alias("first"),
         )
-        damage_totals_table(batch.sparkSession, self.table_path).merge(totals, str(batch_id))
+        damage_totals_table(batch.sparkSession, self.table_path).merge(totals, f"{query}-{batch_id}")
 
 
 def read_damage_totals(spark, path: str) -> DataFrame | None:

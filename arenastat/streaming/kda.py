@@ -1,66 +1,33 @@
 """Running KDA over the kill stream.
 
 Every kill becomes its stat deltas, and each delta emits that player's
-counters right after it. That is one output row per input delta, which an
-update-mode aggregate cannot give (it collapses a micro-batch to one row per
-player), so the counters live in per-player state of
-``applyInPandasWithState`` and never expire. The ratio is computed by a JVM
-expression after the state step.
-
-Within a micro-batch a player's deltas are applied in (seq, pos) order; the
-result equals the batch job when micro-batches arrive in seq order, as landed
-files do. ``maxFilesPerTrigger`` on the source bounds how many deltas of one
-player a single call sees.
+counters right after it, in (seq, pos) order within a micro-batch. The result
+equals the batch job when micro-batches arrive in seq order, as landed files
+do. The state is each player's totals, which enter the next micro-batch's scan
+as one more delta before all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from arenastat.functions.stats import kda_ratio
-from arenastat.operators.kills import fanout
-
-COUNTERS = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("player", T.StringType()),
-    T.StructField("kills", T.LongType()),
-    T.StructField("deaths", T.LongType()),
-    T.StructField("assists", T.LongType()),
-])
 
-STATE = T.StructType([
-    T.StructField("kills", T.LongType()),
-    T.StructField("deaths", T.LongType()),
-    T.StructField("assists", T.LongType()),
-])
+from arenastat.operators.kills import fanout, snapshots
+from arenastat.operators.scan import DEFAULT_TARGET_ROWS
+from arenastat.streaming.steps import BEFORE_ALL, Steps, Tables
 
+SNAPSHOTS = T.StructType().add("seq", "long").add("pos", "integer").add("player", "string").add(
+    "kills", "long").add("deaths", "long").add("assists", "long").add("ratio", "double")
+TOTALS = T.StructType().add("player", "string").add("kills", "long").add("deaths", "long").add("assists", "long")
 
-def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    deltas = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
-    k0, d0, a0 = state.get if state.exists else (0, 0, 0)
-    kills = k0 + np.cumsum(deltas["kills"].to_numpy(dtype=np.int64))
-    deaths = d0 + np.cumsum(deltas["deaths"].to_numpy(dtype=np.int64))
-    assists = a0 + np.cumsum(deltas["assists"].to_numpy(dtype=np.int64))
-    state.update((int(kills[-1]), int(deaths[-1]), int(assists[-1])))
-    yield pd.DataFrame({
-        "seq": deltas["seq"].to_numpy(dtype=np.int64),
-        "pos": deltas["pos"].to_numpy(dtype=np.int32),
-        "player": key[0],
-        "kills": kills, "deaths": deaths, "assists": assists,
-    })
 
+def running(folder: str, target_rows: int = DEFAULT_TARGET_ROWS) -> Steps:
+    """Snapshots of a kill stream, published below ``folder``."""
+    def advance(kills: DataFrame, state: Tables) -> Tables:
+        carried = state["totals"].select(F.lit(BEFORE_ALL).alias("seq"), F.lit(-1).alias("pos"), *TOTALS.names)
+        deltas = carried.unionByName(fanout(kills))
+        totals = deltas.groupBy("player").agg(*[F.sum(c).alias(c) for c in TOTALS.names[1:]])
+        return {"rows": snapshots(deltas, target_rows).where("pos >= 0"), "totals": totals}
 
-def running(kill_stream: DataFrame) -> DataFrame:
-    """Snapshots (seq, pos, player, kills, deaths, assists, ratio) of a kill stream, in append mode."""
-    deltas = fanout(kill_stream)
-    counters = deltas.groupBy("player").applyInPandasWithState(
-        _advance, COUNTERS, STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return counters.withColumn("ratio", kda_ratio())
+    return Steps(folder, {"totals": TOTALS}, advance)

@@ -1,252 +1,107 @@
 """Windowed streams: the damage leaderboard and distance travelled.
 
 Lateness is decided per row in seq order: a row is late when its ts is more
-than the wait (5 s) behind the largest ts among earlier rows on its clock.
-Spark's watermark is coarser (it moves once per micro-batch and is global per
-query), so the exact rule runs first and the windows follow.
-
-Damage leaderboard (one clock for all attackers), in two streaming queries:
-
-1. ``late filter``: ``foreachBatch`` computes each hit's clock with a
-   distributed running max inside the micro-batch, plus the clock carried from
-   earlier micro-batches, and writes the on-time hits to a staging folder,
-   one partition per batch id (overwritten on replay, so exactly once).
-2. ``boards``: reads the staging folder as a stream, sums by sliding window
-   and attacker under a 5 s watermark, then ranks each window's attackers in
-   a second aggregation. Append mode emits every window once, after it closes.
-   On-time hits are never behind this watermark, so it drops none of them.
-
-Distance travelled has one clock per player, which a query-wide watermark
-cannot express: a player whose clock runs minutes ahead would close everyone
-else's windows. It runs as ``applyInPandasWithState`` keyed by player; the
-state holds the player's clock, a folded (distance, last point) per open
-window and only the last few seconds of raw points, and a window is emitted
-once the player's clock is the wait past its end.
+than the wait (5 s) behind the largest ts among earlier rows on its clock. All
+attackers share one clock; in the distance job each player has their own, so a
+player whose clock runs ahead closes nobody else's windows.
+
+The state is every clock and the on-time rows of windows that are still open.
+A window closes, and is emitted once, when its clock is the wait past its end:
+no later row can be on time for it. Closed windows go through the batch job's
+own operators. When a feed ends, ``Steps.close_all`` closes the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import datetime
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from arenastat.functions.timewin import (
-    DISTANCE_LENGTH_S,
-    GAME_EPOCH,
-    LATE_WAIT_S,
-    LEADERBOARD_LENGTH_S,
-    LEADERBOARD_SLIDE_S,
-    TOP_N,
-    window,
-)
-from arenastat.operators.quality import clock
+
+from arenastat.functions.timewin import DISTANCE_LENGTH_S, LATE_WAIT_S, LEADERBOARD_LENGTH_S, TOP_N
+from arenastat.operators import damage as dmg
+from arenastat.operators import movement as mv
+from arenastat.operators.quality import clock, is_late
 from arenastat.operators.scan import DEFAULT_TARGET_ROWS
-from arenastat.session import publish_once
-
-ON_TIME_HITS = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("attacker", T.StringType()),
-    T.StructField("damage_amount", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
-CLOCK = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("max_ts", T.TimestampType()),
-])
-
-
-class LateFilter:
-    """``foreachBatch`` handler keeping the hits that are on time under one shared clock."""
-
-    def __init__(self, staging_dir: str, clock_dir: str, wait_s: int = LATE_WAIT_S,
-                 target_rows: int = DEFAULT_TARGET_ROWS):
-        self.staging_dir = staging_dir
-        self.clock_dir = clock_dir
-        self.wait_s = wait_s
-        self.target_rows = target_rows
-
-    def _clock_before(self, spark: SparkSession, batch_id: int):
-        """The clock after the previous micro-batch; every batch writes its own row."""
-        if batch_id == 0:
-            return None
-        try:
-            row = spark.read.schema(CLOCK).parquet(f"{self.clock_dir}/batch_id={batch_id - 1}").first()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        return None if row is None else row.max_ts
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        hits = batch.where(F.col("ts").isNotNull() & F.col("damage_amount").isNotNull()).select(
-            "seq", "ts", "attacker", "damage_amount"
-        )
-        carried = self._clock_before(spark, batch_id)
-        clocked = clock(hits, [], self.target_rows)
-        if carried is not None:
-            clocked = clocked.withColumn("clock_ts", F.greatest("clock_ts", F.lit(carried).cast("timestamp")))
-        late = F.unix_micros("clock_ts") - F.unix_micros("ts") > F.lit(self.wait_s * 1_000_000)
-        on_time = clocked.where(F.col("clock_ts").isNull() | ~late).select(
-            "seq", "ts", "attacker", "damage_amount", F.lit(batch_id).cast("long").alias("batch_id")
-        )
-        # The board query has read a published batch, so a replay must not give it new files.
-        publish_once(on_time.drop("batch_id"), self.staging_dir, f"batch_id={batch_id}")
-        newest = hits.agg(F.max("ts")).first()[0]
-        latest = max([t for t in (carried, newest) if t is not None], default=None)
-        # One clock row per batch, even an empty one, so the next batch reads only this row.
-        (spark.createDataFrame([(batch_id, latest)], CLOCK).coalesce(1).write.mode("overwrite")
-         .parquet(f"{self.clock_dir}/batch_id={batch_id}"))
-
-
-def boards(on_time: DataFrame, n: int = TOP_N, length_s: int = LEADERBOARD_LENGTH_S,
-           slide_s: int = LEADERBOARD_SLIDE_S, origin: datetime = GAME_EPOCH,
-           wait_s: int = LATE_WAIT_S) -> DataFrame:
-    """Per closed window: the ranked top ``n`` as array<struct<attacker, total_damage>>."""
-    per_attacker = (
-        on_time.withWatermark("ts", f"{wait_s} seconds")
-        .groupBy(window("ts", length_s, slide_s, origin).alias("window"), "attacker")
-        .agg(F.sum("damage_amount").cast("long").alias("total_damage"), F.min(F.struct("ts", "seq")).alias("first"))
-    )
-    ranked = per_attacker.groupBy("window").agg(
-        F.sort_array(F.collect_list(F.struct(
-            (-F.col("total_damage")).alias("neg"), F.col("first"), F.col("attacker"), F.col("total_damage")
-        ))).alias("all")
-    )
-    board_type = "array<struct<attacker:string,total_damage:bigint>>"
-    return ranked.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        F.transform(F.slice("all", 1, n), lambda e: F.struct(e["attacker"].alias("attacker"), e["total_damage"].alias("total_damage")))
-        .cast(board_type).alias("board"),
-    )
-
-
-def board_rows(board_stream: DataFrame) -> DataFrame:
-    """One row per window and rank of a board stream."""
-    return board_stream.select(
-        "window_start", "window_end", F.posexplode("board").alias("i", "e")
-    ).select(
-        "window_start", "window_end", (F.col("i") + 1).cast("int").alias("rank"),
-        F.col("e.attacker").alias("attacker"), F.col("e.total_damage").alias("total_damage"),
-    )
-
-
-# --- distance ------------------------------------------------------------------
-
-PATH_OUT = T.StructType([
-    T.StructField("window_start_us", T.LongType()),
-    T.StructField("player", T.StringType()),
-    T.StructField("distance", T.DoubleType()),
-    T.StructField("last_x", T.DoubleType()),
-    T.StructField("last_y", T.DoubleType()),
-])
-
-PATH_STATE = T.StructType([
-    T.StructField("clock_us", T.LongType()),
-    # Settled prefix of each open window, folded: window start, distance, last point.
-    T.StructField("fws", T.ArrayType(T.LongType())),
-    T.StructField("fdist", T.ArrayType(T.DoubleType())),
-    T.StructField("fx", T.ArrayType(T.DoubleType())),
-    T.StructField("fy", T.ArrayType(T.DoubleType())),
-    # Points not yet settled: an on-time row may still sort before them.
-    T.StructField("ws", T.ArrayType(T.LongType())),
-    T.StructField("ts", T.ArrayType(T.LongType())),
-    T.StructField("seq", T.ArrayType(T.LongType())),
-    T.StructField("x", T.ArrayType(T.DoubleType())),
-    T.StructField("y", T.ArrayType(T.DoubleType())),
-])
-
-
-def _path_updater(length_s: int, origin: datetime, wait_s: int):
-    """State function for one player's distance windows.
-
-    Every row that is on time has ts >= clock - wait, and the clock never goes
-    back, so points with ts < clock - wait are settled: nothing will sort
-    before them any more. Settled points are folded into their window's
-    running (distance, last point) and dropped; only the last ``wait_s`` of
-    points are kept raw. A window closes when clock - wait reaches its end,
-    by which time all of its points are settled.
-    """
-    length_us = length_s * 1_000_000
-    offset_us = int(origin.timestamp() * 1_000_000) % length_us
-    wait_us = wait_s * 1_000_000
-    floor_min = np.iinfo(np.int64).min
-
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-        ts = rows["ts_us"].to_numpy(dtype=np.int64)
-        if state.exists:
-            clock_us, fws, fdist, fx, fy, ws0, ts0, seq0, x0, y0 = state.get
-        else:
-            clock_us, fws, fdist, fx, fy, ws0, ts0, seq0, x0, y0 = None, [], [], [], [], [], [], [], [], []
-        # Clock before each row: the largest ts of the player's earlier rows.
-        running = np.maximum.accumulate(ts)
-        before = np.empty_like(ts)
-        before[0] = floor_min if clock_us is None else clock_us
-        before[1:] = running[:-1]
-        if clock_us is not None:
-            before[1:] = np.maximum(before[1:], clock_us)
-        before = np.where(before == floor_min, ts, before)
-        kept = rows[before - ts <= wait_us]
-        new_ws = ((kept["ts_us"].to_numpy(dtype=np.int64) - offset_us) // length_us) * length_us + offset_us
-        raw = pd.DataFrame({
-            "ws": np.concatenate([np.asarray(ws0, dtype=np.int64), new_ws]),
-            "ts": np.concatenate([np.asarray(ts0, dtype=np.int64), kept["ts_us"].to_numpy(dtype=np.int64)]),
-            "seq": np.concatenate([np.asarray(seq0, dtype=np.int64), kept["seq"].to_numpy(dtype=np.int64)]),
-            "x": np.concatenate([np.asarray(x0, dtype=np.float64), kept["x"].to_numpy(dtype=np.float64)]),
-            "y": np.concatenate([np.asarray(y0, dtype=np.float64), kept["y"].to_numpy(dtype=np.float64)]),
-        })
-        clock_us = int(running[-1] if clock_us is None else max(running[-1], clock_us))
-        horizon = clock_us - wait_us
-        trackers = {int(w): [float(d), float(a), float(b)] for w, d, a, b in zip(fws, fdist, fx, fy)}
-        settled = raw[raw["ts"] < horizon]
-        for w, pts in settled.groupby("ws", sort=True):
-            pts = pts.sort_values(["ts", "seq"], kind="stable")
-            x = pts["x"].to_numpy()
-            y = pts["y"].to_numpy()
-            t = trackers.get(int(w))
-            if t is not None:
-                x = np.concatenate([[t[1]], x])
-                y = np.concatenate([[t[2]], y])
-            dx, dy = np.diff(x), np.diff(y)
-            trackers[int(w)] = [(t[0] if t else 0.0) + float(np.sqrt(dx * dx + dy * dy).sum()), float(x[-1]), float(y[-1])]
-        raw = raw[raw["ts"] >= horizon]
-        out = []
-        for w in sorted(trackers):
-            if w + length_us <= horizon:
-                d, a, b = trackers.pop(w)
-                out.append((w, key[0], d, a, b))
-        open_ws = sorted(trackers)
-        state.update((
-            clock_us,
-            open_ws, [trackers[w][0] for w in open_ws], [trackers[w][1] for w in open_ws], [trackers[w][2] for w in open_ws],
-            raw["ws"].tolist(), raw["ts"].tolist(), raw["seq"].tolist(), raw["x"].tolist(), raw["y"].tolist(),
-        ))
-        yield pd.DataFrame(out, columns=[f.name for f in PATH_OUT.fields])
-
-    return update
-
-
-def paths(movement_stream: DataFrame, length_s: int = DISTANCE_LENGTH_S, origin: datetime = GAME_EPOCH,
-          wait_s: int = LATE_WAIT_S) -> DataFrame:
-    """Per player and closed tumbling window: path length and last point, each emitted once."""
-    rows = movement_stream.where(F.col("ts").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()).select(
-        "seq", F.unix_micros("ts").alias("ts_us"), "player", "x", "y"
-    )
-    out = rows.groupBy("player").applyInPandasWithState(
-        _path_updater(length_s, origin, wait_s), PATH_OUT, PATH_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    start = F.timestamp_micros("window_start_us")
-    return out.select(
-        start.alias("window_start"),
-        F.timestamp_micros(F.col("window_start_us") + F.lit(length_s * 1_000_000)).alias("window_end"),
-        "player", "distance", "last_x", "last_y",
-    )
+from arenastat.streaming.steps import BEFORE_ALL, Steps, Tables
+
+HITS = T.StructType().add("seq", "long").add("ts", "timestamp").add("attacker", "string").add("damage_amount", "long")
+BOARDS = T.StructType().add("window_start", "timestamp").add("window_end", "timestamp").add(
+    "board", T.ArrayType(T.StructType().add("attacker", "string").add("total_damage", "long")))
+POSITIONS = T.StructType().add("seq", "long").add("ts", "timestamp").add("player", "string").add("x", "double").add("y", "double")
+PATHS = T.StructType().add("window_start", "timestamp").add("window_end", "timestamp").add(
+    "player", "string").add("distance", "double").add("last_x", "double").add("last_y", "double")
+
+
+def _windowed(folder: str, rows: T.StructType, keys: list[str], length_s: int, wait_s: int, target_rows: int,
+              results: Callable[[DataFrame], DataFrame]) -> Steps:
+    """Steps that emit ``results`` of the on-time rows for each window of up to ``length_s`` that closes."""
+    # closed_to: windows that end by then have been emitted.
+    clocks = T.StructType([rows[k] for k in keys]).add("ts", "timestamp").add("closed_to", "timestamp")
+    wait, length = F.expr(f"interval {wait_s} seconds"), F.expr(f"interval {length_s} seconds")
+
+    def with_clock(df: DataFrame, moved: DataFrame) -> DataFrame:
+        spans = moved.select(*keys, "closes_to", "closed_to")
+        if keys:
+            return df.join(spans, keys)
+        one = spans.select(*[F.unix_micros(c).alias(c) for c in spans.columns]).first() or (None, None)
+        return df.withColumns({c: F.timestamp_micros(F.lit(us).cast("long")) for c, us in zip(spans.columns, one)})
+
+    def emit(held: DataFrame, moved: DataFrame) -> Tables:
+        ripe = with_clock(held, moved).where(F.col("ts") < F.col("closes_to")).select(rows.names)
+        ended = F.col("window_end") <= F.col("closes_to")
+        fresh = F.col("closed_to").isNull() | (F.col("window_end") > F.col("closed_to"))
+        found = results(ripe)
+        return {
+            "rows": with_clock(found, moved).where(ended & fresh).select(found.columns),
+            "open": with_clock(held, moved).where(F.col("ts") + length > F.col("closes_to")).select(rows.names),
+            "clocks": moved.select(*keys, "ts", F.col("closes_to").alias("closed_to")),
+        }
+
+    def advance(batch: DataFrame, state: Tables) -> Tables:
+        needed = [c for c in rows.names if c not in ("seq", "attacker")]
+        new = batch.select(rows.names).dropna(subset=needed)
+        carried = state["clocks"].select(
+            *[(F.lit(BEFORE_ALL) if c == "seq" else F.col(c) if c in ("ts", *keys) else F.lit(None))
+              .cast(rows[c].dataType).alias(c) for c in rows.names])
+        clocked = clock(carried.unionByName(new), keys, target_rows)
+        on_time = clocked.where((F.col("seq") != BEFORE_ALL) & ~F.coalesce(is_late(wait_s), F.lit(False)))
+        moved = state["clocks"].unionByName(new.select(*keys, "ts"), allowMissingColumns=True).groupBy(*keys).agg(
+            F.max("ts").alias("ts"), F.max("closed_to").alias("closed_to")).where("ts is not null")
+        moved = moved.withColumn("closes_to", F.greatest(F.col("ts") - wait, "closed_to"))
+        return emit(state["open"].unionByName(on_time.select(rows.names)), moved)
+
+    def close(state: Tables) -> Tables:
+        # The clock moves past the last window that can be open, so what comes for it later is late.
+        moved = state["clocks"].withColumn("closes_to", F.col("ts") + length).withColumn(
+            "ts", F.col("closes_to") + wait)
+        return emit(state["open"], moved)
+
+    return Steps(folder, {"open": rows, "clocks": clocks}, advance, close)
+
+
+def boards(folder: str, n: int = TOP_N, length_s: int = LEADERBOARD_LENGTH_S, wait_s: int = LATE_WAIT_S,
+           target_rows: int = DEFAULT_TARGET_ROWS) -> Steps:
+    """Per closed sliding window, the ranked top ``n`` as an array."""
+    def results(hits: DataFrame) -> DataFrame:
+        entry = F.struct("rank", "attacker", "total_damage")  # at most n a window
+        top = dmg.leaderboard(hits, n, length_s).groupBy("window_start", "window_end").agg(
+            F.array_sort(F.collect_list(entry)).alias("top"))
+        return top.select("window_start", "window_end", F.transform(
+            "top", lambda e: F.struct(e["attacker"].alias("attacker"), e["total_damage"].alias("total_damage"))).alias("board"))
+
+    return _windowed(folder, HITS, [], length_s, wait_s, target_rows, results)
+
+
+def board_rows(found: DataFrame) -> DataFrame:
+    """One row per window and rank of published boards."""
+    return found.select("window_start", "window_end", F.posexplode("board").alias("i", "e")).select(
+        "window_start", "window_end", (F.col("i") + 1).cast("int").alias("rank"), "e.attacker", "e.total_damage")
+
+
+def paths(folder: str, length_s: int = DISTANCE_LENGTH_S, wait_s: int = LATE_WAIT_S,
+          target_rows: int = DEFAULT_TARGET_ROWS) -> Steps:
+    """Per player and closed tumbling window, the path length and last point."""
+    return _windowed(folder, POSITIONS, ["player"], length_s, wait_s, target_rows,
+                     lambda found: mv.tumbling(found, length_s, target_rows=target_rows))

@@ -1,15 +1,18 @@
-"""The continuous application: starting on fresh folders, and replaying a batch."""
+"""The continuous application: starting on fresh folders, ending, replaying a batch, and one name in most rows."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
+from arenastat.operators import damage, kills, movement
 from arenastat.session import run_dir
+from arenastat.sources import feeds
 from arenastat.sources.feeds import DAMAGE_SCHEMA, KILL_SCHEMA, MOVEMENT_SCHEMA
-from arenastat.streaming import app, windows
+from arenastat.streaming import app, kda, steps, windows
+from arenastat.streaming import feeds as feed_streams
 
 T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
-def test_all_queries_start_on_fresh_folders(spark):
+def test_all_queries_start_on_fresh_folders_and_finish(spark):
     work = run_dir(spark, "app-test")
     spark.createDataFrame([(1, T0, "oak", "ash", [])], KILL_SCHEMA).write.parquet(f"{work}/kills")
     spark.createDataFrame([(1, T0, "oak", "ash", 25, "slash")], DAMAGE_SCHEMA).write.parquet(f"{work}/damage")
@@ -17,19 +20,67 @@ def test_all_queries_start_on_fresh_folders(spark):
     layout = app.Layout(f"{work}/kills", f"{work}/damage", f"{work}/movement", f"{work}/out", f"{work}/state")
     running = app.start_all(spark, layout)
     try:
-        running[0].processAllAvailable()
+        for query in running:
+            query.processAllAvailable()
         assert all(q.isActive and q.exception() is None for q in running)
-        assert spark.read.text(layout.sink("kda")).count() == 2
     finally:
-        for q in running:
-            q.stop()
+        for query in running:
+            query.stop()
+    app.finish(spark, layout)
+    app.finish(spark, layout)
+    counts = {r["query"]: r["count"] for r in app.read_lines(spark, layout).groupBy("query").count().collect()}
+    assert counts == {"kda": 2, "damage": 3, "distance": 1}
 
 
 def test_a_replayed_batch_publishes_nothing_new(spark):
-    work = run_dir(spark, "replay-test")
-    keep = windows.LateFilter(f"{work}/on_time", f"{work}/clock")
+    folder = run_dir(spark, "replay-test")
     batch = spark.createDataFrame([(1, T0, "oak", "ash", 100, "slash")], DAMAGE_SCHEMA)
-    keep(batch, 0)
-    before = spark.read.parquet(f"{work}/on_time").inputFiles()
-    keep(batch, 0)
-    assert spark.read.parquet(f"{work}/on_time").inputFiles() == before
+    windows.boards(folder)(batch, 0)
+    windows.boards(folder)(batch, 0)
+    windows.boards(folder).close_all(spark)
+    found = windows.board_rows(steps.published(spark, folder, windows.BOARDS)).collect()
+    assert [r.total_damage for r in found] == [100, 100, 100]
+
+
+def test_a_player_with_most_rows_is_split_without_changing_results(spark):
+    def name(i):
+        return "Guest" if i % 4 else f"p{i % 3}"
+
+    def at(i):
+        return T0 + timedelta(seconds=i / 2)
+
+    n = range(240)
+    made = {
+        "kills": spark.createDataFrame([(i, at(i), name(i), name(i + 1), [name(i + 2)]) for i in n], KILL_SCHEMA),
+        "hits": spark.createDataFrame([(i, at(i), name(i), "ash", i, "slash") for i in n], DAMAGE_SCHEMA),
+        "moves": spark.createDataFrame([(i, at(i), name(i), float(i % 7), float(i % 5)) for i in n], MOVEMENT_SCHEMA),
+    }
+    cases = [
+        (made["kills"], kda.running, kda.SNAPSHOTS, kills.running),
+        (made["hits"], windows.boards, windows.BOARDS, damage.leaderboard),
+        (made["moves"], windows.paths, windows.PATHS, movement.tumbling),
+    ]
+    for feed, job, schema, batch_job in cases:
+        folder = run_dir(spark, "hot-test")
+        for number in range(3):  # a new handler each time, as after a restart
+            job(folder, target_rows=20)(feed.where(f"seq div 80 = {number}"), number)
+        if job(folder).close:
+            job(folder).close_all(spark)
+        got = steps.published(spark, folder, schema)
+        if schema is windows.BOARDS:
+            got = windows.board_rows(got)
+
+        def rounded(rows):
+            return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows)
+
+        assert rounded(got.collect()) == rounded(batch_job(feed).select(got.columns).collect())
+
+
+def test_totals_from_a_new_checkpoint_are_added(spark):
+    work = run_dir(spark, "totals-test")
+    spark.createDataFrame([(1, T0, "oak", "ash", 25, "slash")], DAMAGE_SCHEMA).write.parquet(f"{work}/damage")
+    for checkpoint in ("a", "b", "b"):
+        stream = feeds.stream(spark, "damage_feed", f"{work}/damage")
+        (stream.writeStream.foreachBatch(feed_streams.TotalsUpsert(f"{work}/table"))
+         .option("checkpointLocation", f"{work}/{checkpoint}").trigger(availableNow=True).start().awaitTermination())
+    assert [r.total_damage for r in feed_streams.read_damage_totals(spark, f"{work}/table").collect()] == [50]
