@@ -109,18 +109,20 @@ def score_quality(docs: DataFrame, model: TextModel, text_col: str = "text", hos
                   path_col: str = "lang", columns: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with ``text_odds``, ``site_rate`` and ``quality`` (the probability of a good document).
 
-    Texts are judged once and stored with ``columns`` of ``docs`` (all by
-    default), which the result has; name only those you need, so that texts
-    aren't stored again. A null host or path is a site of its own; a null text
-    is judged as empty. Repeated rows count each. Old columns with the new
-    names are replaced.
+    Given ``columns``, the result has only those of ``docs``, and each text's
+    verdict is stored with them, so texts are judged once. Otherwise they are
+    judged twice, which takes less room than storing them again. A null host
+    or path is a site of its own; a null text is judged as empty. Repeated rows
+    count each. Old columns with the new names are replaced.
     """
     docs = docs.drop("text_odds", "site_rate", "quality")
     kept = [c for c in docs.columns if columns is None or c in columns]
     folder = run_dir(docs.sparkSession, "site-quality")
     host, path = (F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in (host_col, path_col))
-    judged = write_table(text_features(docs, text_col).select(
-        *kept, _log_odds(model).alias("text_odds"), host.alias("_host"), path.alias("_path")), f"{folder}/texts")
+    judged = text_features(docs, text_col).select(
+        *kept, _log_odds(model).alias("text_odds"), host.alias("_host"), path.alias("_path"))
+    if columns is not None:
+        judged = write_table(judged, f"{folder}/verdicts")
     judged = judged.withColumn("_good", 1 / (1 + F.exp(-F.col("text_odds"))))
     paths = write_table(
         judged.groupBy("_host", "_path").agg(F.sum("_good").alias("good"), F.count("*").alias("n")),

@@ -269,6 +269,9 @@ def test_quality_is_right_on_held_out_labels(labelled, docs):
     rows = score_quality(texts, model).withColumnRenamed("quality", "p").join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
     assert sum((r.p >= 0.5) == (r.quality == 1) for r in rows) >= 0.95 * len(rows)
     assert score_quality(docs, model).where("quality is null or isnan(quality)").count() == 0
+    whole, few = score_quality(docs, model), score_quality(docs, model, columns=["doc_id"])
+    assert few.columns == ["doc_id", "text_odds", "site_rate", "quality"]
+    assert {r.doc_id: round(r.quality, 9) for r in few.collect()} == {r.doc_id: round(r.quality, 9) for r in whole.collect()}
 
 
 def test_quality_without_labels_keeps_even_odds(docs, empty, labelled):
