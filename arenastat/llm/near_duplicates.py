@@ -242,8 +242,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sized = members.join(classes.select("id", "n", "copies"), "id")
     parts = sized.groupBy("group").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("parts"))
-    homes = sized.join(parts, "group").groupBy("id", "n", "copies").agg(
-        F.collect_list(F.struct("group", "parts")).alias("homes"))
+    # Stored, so that its size is known: while it is small, texts are looked up where they lie and not shuffled.
+    homes = write_table(sized.join(parts, "group").groupBy("id", "n", "copies").agg(
+        F.collect_list(F.struct("group", "parts")).alias("homes")), f"{folder}/homes")
     sets = homes.join(docs, "id").select("id", "n", "copies", "homes", "text").mapInArrow(
         _sets, "id long, n long, copies long, homes array<struct<group:long,parts:long>>, shingles array<long>")
     sets = sets.where(F.size("shingles") == F.col("n"))
