@@ -30,9 +30,14 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, tables: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates, and every one without an id.
+
+    The ids to drop are stored first, so that their size is known: while they
+    are few, texts stay where they are and are not shuffled.
+    """
+    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    copies = write_table(copies, run_dir(spark, "corpus-copies"))
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
