@@ -117,15 +117,6 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays) if arrays else np.empty(0, np.int64)))
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the text in the last column by its shingle set."""
-    for batch in batches:
-        for at in range(0, len(batch), 1000):
-            part = batch.slice(at, 1000)
-            sets = _lists([own.view(np.int64) for own in shingle_sets(part.column(part.num_columns - 1))])
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], sets], names=[*part.schema.names[:-1], "shingles"])
-
-
 def _incidence(owner: np.ndarray, column: np.ndarray, rows: int, low: int) -> np.ndarray:
     """The dense slice of the incidence matrix with the columns from ``low`` on."""
     here = (column >= low) & (column < low + _COLUMNS)
@@ -158,7 +149,9 @@ def _multiply(threshold: int):
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         group, i, j = (k.as_py() for k in key)
-        table = table.combine_chunks()
+        sets = _lists([own.view(np.int64) for own in shingle_sets(table["text"].combine_chunks())])
+        table = table.drop_columns("text").append_column("shingles", sets)
+        table = table.filter(pc.equal(pc.list_value_length(sets), table["n"])).combine_chunks()
         part = table["part"].to_numpy()
         left, right = table.filter(pa.array(part == i)), table.filter(pa.array(part == j))
         ids_l, ids_r = left["id"].to_numpy(), right["id"].to_numpy()
@@ -245,13 +238,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Stored, so that its size is known: while it is small, texts are looked up where they lie and not shuffled.
     homes = write_table(sized.join(parts, "group").groupBy("id", "n", "copies").agg(
         F.collect_list(F.struct("group", "parts")).alias("homes")), f"{folder}/homes")
-    sets = homes.join(docs, "id").select("id", "n", "copies", "homes", "text").mapInArrow(
-        _sets, "id long, n long, copies long, homes array<struct<group:long,parts:long>>, shingles array<long>")
-    sets = sets.where(F.size("shingles") == F.col("n"))
-    placed = sets.select("id", "n", "copies", "shingles", F.col("homes.group").alias("groups"), F.explode("homes").alias("home"))
+    # Texts travel to the blocks, not sets: a compressed text takes less than half the room of its hashes.
+    placed = homes.join(docs, "id").select(
+        "id", "n", "copies", "text", F.col("homes.group").alias("groups"), F.explode("homes").alias("home"))
     placed = placed.withColumn("part", F.pmod(F.xxhash64("id"), F.col("home.parts")))
     cells = placed.select(
-        "id", "n", "copies", "shingles", "groups", "part", F.col("home.group").alias("group"),
+        "id", "n", "copies", "text", "groups", "part", F.col("home.group").alias("group"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("home.parts") - 1)).alias("other"))
     cells = cells.withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")}).drop("other")
     linked = write_table(
