@@ -11,17 +11,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from arenastat.llm.tokens import encode, encoder, tokenizer_dir
-from arenastat.session import run_dir, write_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-# Pieces packed together in one task. Each such group leaves about one sequence underfull.
+# Pieces packed together. Each such group leaves about one sequence underfull.
 GROUP_PIECES = 1 << 14
 PASSES = 4
 # Larger partners tried for a two-for-one exchange.
@@ -196,25 +196,35 @@ def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFr
     """``pieces`` with ``sequence_id`` and ``offset``; each sequence is filled from 0 without gaps.
 
     ``pieces`` needs a ``length`` of 1 to ``capacity`` in every row; all its
-    columns are kept, and older columns with the new names are replaced. It is
-    stored first, so that it is computed once. Rows are dealt to groups of about
-    ``GROUP_PIECES`` by a hash, and each group is packed by one task; ids may
-    repeat or be null.
+    columns are kept, and older columns with the new names are replaced. Each
+    partition is packed where it lies, about ``GROUP_PIECES`` at a time, so no
+    token ids are shuffled, and a lost task packs its own sequences again and
+    no others. Ids may repeat or be null.
     """
-    spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
-    stored = write_table(pieces.withColumn("_row", F.monotonically_increasing_id()), f"{run_dir(spark, 'packing')}/pieces")
-    groups = max(1, -(-stored.count() // GROUP_PIECES))
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("_row", ignore_index=True)
-        sizes = rows["length"].to_numpy()
-        sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
-        for number, members in enumerate(pack(sizes, capacity)):
+    names = [*pieces.columns, "sequence_id", "offset"]
+
+    def placed(held: list[pa.RecordBatch], first: int) -> Iterator[pa.RecordBatch]:
+        sizes = np.concatenate([batch.column("length").to_numpy() for batch in held])
+        sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+        for number, members in enumerate(pack(sizes, capacity), first):
             sequence[members] = number
             offset[members] = np.cumsum(sizes[members]) - sizes[members]
-        return pd.DataFrame({"_row": rows["_row"], "sequence_id": sequence + (rows["_group"].to_numpy() << 32), "offset": offset})
+        at = 0
+        for batch in held:
+            own = slice(at, at + len(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sequence[own]), pa.array(offset[own])], names=names)
+            at += len(batch)
 
-    grouped = stored.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(groups)).alias("_group"))
-    places = grouped.groupBy("_group").applyInPandas(run, "_row long, sequence_id long, offset long")
-    return stored.join(places, "_row").drop("_row")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, held, rows = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += len(batch)
+            if rows >= GROUP_PIECES:
+                yield from placed(held, first)
+                first, held, rows = first + rows, [], 0
+        if rows:
+            yield from placed(held, first)
+
+    return pieces.mapInArrow(run, StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())]))
