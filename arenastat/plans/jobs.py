@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arenastat.operators import damage as dmg
 from arenastat.operators import kills as kl
+from arenastat.operators import matches as mt
 from arenastat.operators import movement as mv
 from arenastat.operators import players as pl
 from arenastat.operators import quality as qa
@@ -359,3 +360,37 @@ def kill_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_strengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     from arenastat.operators import ratings
     return ratings.strengths(feeds.kills(spark, tables_dir))
+
+
+# --- matches -----------------------------------------------------------------
+
+
+def match_scoreboards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mt.scoreboards(
+        feeds.read_table(spark, tables_dir, "match_players"),
+        feeds.kills(spark, tables_dir), feeds.read_table(spark, tables_dir, "kill_matches"),
+        feeds.damage(spark, tables_dir), feeds.read_table(spark, tables_dir, "damage_matches"))
+
+
+def hero_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mt.hero_win_rates(
+        feeds.abilities(spark, tables_dir), feeds.read_table(spark, tables_dir, "match_players"),
+        feeds.kills(spark, tables_dir), feeds.read_table(spark, tables_dir, "kill_matches"))
+
+
+def death_recap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mt.death_recap(
+        feeds.kills(spark, tables_dir), feeds.read_table(spark, tables_dir, "kill_matches"),
+        feeds.damage(spark, tables_dir), feeds.read_table(spark, tables_dir, "damage_matches"))
+
+
+def kill_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mt.kill_positions(
+        feeds.kills(spark, tables_dir), feeds.read_table(spark, tables_dir, "kill_matches"),
+        feeds.movement(spark, tables_dir), feeds.read_table(spark, tables_dir, "movement_matches"))
+
+
+def teaming_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mt.teaming_pairs(
+        feeds.movement(spark, tables_dir), feeds.read_table(spark, tables_dir, "movement_matches"),
+        feeds.damage(spark, tables_dir), feeds.read_table(spark, tables_dir, "damage_matches"))

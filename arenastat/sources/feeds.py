@@ -56,6 +56,19 @@ INGEST_LINE_SCHEMA = T.StructType([
     T.StructField("body", T.StringType(), False),
 ])
 
+# Which match each row of a feed came from.
+MATCH_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType(), False),
+    T.StructField("match_id", T.LongType()),
+])
+
+MATCH_PLAYER_SCHEMA = T.StructType([
+    T.StructField("match_id", T.LongType(), False),
+    T.StructField("slot", T.LongType(), False),
+    T.StructField("player", T.StringType()),
+    T.StructField("hero", T.StringType()),
+])
+
 SCHEMAS = {
     "kill_feed": KILL_SCHEMA,
     "damage_feed": DAMAGE_SCHEMA,
@@ -63,6 +76,10 @@ SCHEMAS = {
     "player_roster": ROSTER_SCHEMA,
     "hero_abilities": ABILITY_SCHEMA,
     "ingest_lines": INGEST_LINE_SCHEMA,
+    "kill_matches": MATCH_SCHEMA,
+    "damage_matches": MATCH_SCHEMA,
+    "movement_matches": MATCH_SCHEMA,
+    "match_players": MATCH_PLAYER_SCHEMA,
 }
 
 

@@ -9,7 +9,10 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["kill_feed", "damage_feed", "movement_feed", "player_roster", "hero_abilities", "ingest_lines"]
+TABLES = [
+    "kill_feed", "damage_feed", "movement_feed", "player_roster", "hero_abilities", "ingest_lines",
+    "kill_matches", "damage_matches", "movement_matches", "match_players",
+]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
