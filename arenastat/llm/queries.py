@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arenastat.llm.collocations import collocations
+from arenastat.llm.fragments import decode_documents, encode_documents
 from arenastat.llm.labels import labelled_documents
 from arenastat.llm.mixing import mix_sources
 from arenastat.llm.near_duplicates import near_duplicates
@@ -96,3 +98,16 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document the mix takes, with sources at their target weights."""
     mixed = mix_sources(read(spark, tables, "documents").select("doc_id", "source", "text"), weigh_in_turn)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read(spark, tables, "documents").select("lang", "text"))
+
+
+def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    encoded = encode_documents(read(spark, tables, "documents").select("doc_id", "text")).drop("text")
+    return decode_documents(encoded).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -38,21 +38,31 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _block_sets(data: np.ndarray, ends: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text that ends at ``ends`` in ``data``."""
-    size = 1 << max(21, int(len(data) + 1).bit_length())
-    up, down = _powers(size)
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    low = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((low.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
-    # A word starts where a text starts or a space precedes it.
-    starts_text = np.zeros(len(data) + 1, bool)
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """``data`` with A-Z in lower case."""
+    return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+
+
+def hash_words(low: np.ndarray, ends: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of a block begin and stop, and their hashes.
+
+    Texts end at ``ends``; ``gap`` marks the bytes that belong to no word.
+    """
+    up, down = _powers(1 << max(21, int(len(low) + 1).bit_length()))
+    sums = np.zeros(len(low) + 1, np.uint64)
+    np.cumsum((low.astype(np.uint64) + np.uint64(1)) * up[: len(low)], out=sums[1:])
+    # A word starts where a text starts or a gap precedes it.
+    starts_text = np.zeros(len(low) + 1, bool)
     starts_text[ends] = True
     starts_text[0] = True
-    begins = np.flatnonzero(~space & (starts_text[:-1] | np.concatenate(([True], space[:-1]))))
-    stops = np.flatnonzero(~space & (starts_text[1:] | np.concatenate((space[1:], [True])))) + 1
-    words = mix((sums[stops] - sums[begins]) * down[begins] + (stops - begins).astype(np.uint64))
+    begins = np.flatnonzero(~gap & (starts_text[:-1] | np.concatenate(([True], gap[:-1]))))
+    stops = np.flatnonzero(~gap & (starts_text[1:] | np.concatenate((gap[1:], [True])))) + 1
+    return begins, stops, mix((sums[stops] - sums[begins]) * down[begins] + (stops - begins).astype(np.uint64))
+
+
+def _block_sets(data: np.ndarray, ends: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text that ends at ``ends`` in ``data``."""
+    begins, _, words = hash_words(lower_ascii(data), ends, (data == 32) | ((data >= 9) & (data <= 13)))
     upto = np.searchsorted(begins, ends)
     rolled = None
     if len(words) >= width:
@@ -76,12 +86,8 @@ def _block_sets(data: np.ndarray, ends: np.ndarray, width: int) -> Iterator[np.n
         first = last
 
 
-def shingle_sets(texts: pa.Array, width: int = WORDS_PER_SHINGLE) -> Iterator[np.ndarray]:
-    """One sorted array of distinct shingle hashes per text, in order.
-
-    A text with fewer than ``width`` words has its whole word sequence as its
-    only shingle. A null text, or one without words, has none.
-    """
+def text_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The UTF-8 bytes of consecutive texts and where each text ends in them; a null text is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
     total = np.concatenate(([0], np.cumsum(lengths)))
@@ -90,11 +96,20 @@ def shingle_sets(texts: pa.Array, width: int = WORDS_PER_SHINGLE) -> Iterator[np
         upto = max(at + 1, int(np.searchsorted(total, total[at] + BLOCK_BYTES, side="right")) - 1)
         part = texts.slice(at, upto - at)
         offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
-        body = part.buffers()[2]
         size = int(offsets[-1] - offsets[0])
-        data = np.frombuffer(body, np.uint8)[offsets[0] : offsets[-1]] if size else np.empty(0, np.uint8)
-        if size:
-            yield from _block_sets(data, offsets[1:] - offsets[0], width)
-        else:
-            yield from (np.empty(0, np.uint64) for _ in range(len(part)))
+        data = np.frombuffer(part.buffers()[2], np.uint8)[offsets[0] : offsets[-1]] if size else np.empty(0, np.uint8)
+        yield data, offsets[1:] - offsets[0]
         at = upto
+
+
+def shingle_sets(texts: pa.Array, width: int = WORDS_PER_SHINGLE) -> Iterator[np.ndarray]:
+    """One sorted array of distinct shingle hashes per text, in order.
+
+    A text with fewer than ``width`` words has its whole word sequence as its
+    only shingle. A null text, or one without words, has none.
+    """
+    for data, ends in text_blocks(texts):
+        if len(data):
+            yield from _block_sets(data, ends, width)
+        else:
+            yield from (np.empty(0, np.uint64) for _ in ends)
