@@ -8,6 +8,7 @@ rank by the attacker's first hit, ordered by (ts, seq).
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from math import gcd
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,13 +68,16 @@ def sliding_totals(
     slide_s: int = LEADERBOARD_SLIDE_S,
     origin: datetime = GAME_EPOCH,
 ) -> DataFrame:
-    """Damage, hits and first hit per attacker in every sliding window holding a hit."""
-    windowed = counted(damage).select(
-        window("ts", length_s, slide_s, origin).alias("w"), "attacker", "damage_amount", "ts", "seq"
-    )
-    agg = windowed.groupBy(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "attacker"
-    ).agg(*_totals_aggs())
+    """Damage, hits and first hit per attacker in every sliding window holding a hit.
+
+    Hits are summed once, in panes that every window consists of. Only these
+    sums are then repeated for the windows that share a pane.
+    """
+    pane = window("ts", gcd(length_s, slide_s), origin=origin).start.alias("pane")
+    panes = counted(damage).groupBy(pane, "attacker").agg(*_totals_aggs())
+    held = panes.select(window("pane", length_s, slide_s, origin).alias("w"), "attacker", "total_damage", "hits", "first")
+    agg = held.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "attacker").agg(
+        F.sum("total_damage").alias("total_damage"), F.sum("hits").alias("hits"), F.min("first").alias("first"))
     return _unpack_first(agg)
 
 

@@ -17,6 +17,7 @@ from arenastat.operators import movement as mv
 from arenastat.operators import players as pl
 from arenastat.operators import quality as qa
 from arenastat.operators import render
+from arenastat.operators.corrections import board_corrections
 from arenastat.session import run_dir, write_table
 from arenastat.sources import feeds
 
@@ -86,6 +87,11 @@ def damage_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(board, run_dir(spark, "damage_leaderboard"))
 
 
+def damage_board_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of the live leaderboards that late hits made wrong, with what they should be."""
+    return board_corrections(feeds.damage(spark, tables_dir))
+
+
 def damage_leader_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dmg.leader_split(dmg.leaderboard(feeds.damage(spark, tables_dir)))
 

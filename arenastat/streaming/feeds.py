@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from arenastat.operators import damage as dmg
 from arenastat.plans.stored import MergedTable, add_by_key
-from arenastat.sources.feeds import KILL_SCHEMA
+from arenastat.sources.feeds import KILL_SCHEMA, SCHEMAS
 
 
 def to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, name: str,
@@ -43,6 +43,18 @@ def ingest(feed_stream: DataFrame, table_dir: str, checkpoint_dir: str, name: st
     return to_table(feed_stream, table_dir, checkpoint_dir, name, available_now)
 
 
+def stamped(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Landed files of a feed whose source sends no ``ts``, each row stamped with the UTC time it came in.
+
+    The stamp is the start of the micro-batch, which the query's checkpoint
+    records before any row is read. So a micro-batch that runs again after a
+    failure gives its rows the same stamp.
+    """
+    schema = SCHEMAS[name]
+    undated = T.StructType([field for field in schema if field.name != "ts"])
+    return spark.readStream.schema(undated).parquet(folder).withColumn("ts", F.current_timestamp()).select(schema.names)
+
+
 # --- de-duplication ----------------------------------------------------------
 
 _KILL_OUT = T.StructType([

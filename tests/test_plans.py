@@ -33,11 +33,13 @@ def test_running_kda_shuffles_once_by_player(spark, sf001, no_adaptive):
     assert not any(p in plan for p in PYTHON_NODES)
 
 
-def test_leaderboard_ranks_after_partial_sums(spark, sf001, no_adaptive):
+def test_leaderboard_sums_hits_once_before_windows_share_them(spark, sf001, no_adaptive):
     plan = executed(dmg.leaderboard(feeds.damage(spark, sf001)))
-    assert "Expand" in plan and "WindowGroupLimit" in plan
-    assert "SortAggregate" not in plan
-    assert shuffles(plan) == 2
+    assert "WindowGroupLimit" in plan and "SortAggregate" not in plan
+    # Plans print from the result down to the scan: hits are summed below the node that repeats rows.
+    assert plan.index("Expand") < plan.rindex("HashAggregate") < plan.index("FileScan")
+    assert "Expand" not in plan[plan.rindex("Exchange hashpartitioning"):]
+    assert shuffles(plan) == 3
     assert "PushedFilters: [IsNotNull(ts), IsNotNull(damage_amount)]" in plan
     assert not any(p in plan for p in PYTHON_NODES)
 
