@@ -104,7 +104,9 @@ def movement_log(movement: DataFrame) -> DataFrame:
     )
 
 
-def stamped(line: Column, clock: Column | None = None) -> Column:
-    """``[HH:MM:SS] `` of ``clock`` (default: the current time) before ``line``."""
+def stamped(line: Column, clock: Column | None = None, zone: str | None = None) -> Column:
+    """``[HH:MM:SS] `` of ``clock`` (default: the current time) before ``line``, in ``zone`` (default: the session's)."""
     clock = F.current_timestamp() if clock is None else clock
+    if zone:
+        clock = F.convert_timezone(None, F.lit(zone), clock.cast("timestamp_ntz"))
     return F.concat(F.lit("["), F.date_format(clock, "HH:mm:ss"), F.lit("] "), line)

@@ -38,6 +38,11 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def machine_zone(spark: SparkSession) -> str:
+    """The time zone of the machine's own clock, whatever zone the session computes in."""
+    return spark._jvm.java.util.TimeZone.getDefault().getID()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/arenastat/{job}/{uuid.uuid4().hex}"

@@ -3,7 +3,8 @@
 Each result stream writes its console lines, stamped ``[HH:MM:SS] `` with
 the wall clock at writing, to its own text sink with its own checkpoint.
 Each result has two queries: one computes its rows, one writes them as lines.
-They share one session but no checkpoint, so a stopped query restarts alone.
+A third one closes windows whose events have stopped. They share one session but
+no checkpoint, so a stopped query restarts alone: ``start`` takes its name.
 """
 
 from __future__ import annotations
@@ -12,12 +13,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from arenastat.operators import render
+from arenastat.session import machine_zone
 from arenastat.sources import feeds
 from arenastat.streaming import kda as kda_stream
 from arenastat.streaming import steps, windows
+from arenastat.streaming.feeds import to_table
+from arenastat.streaming.quiet import CHECK_S, QUIET_S, silences
 
 
 @dataclass
@@ -33,13 +38,16 @@ class Layout:
     def sink(self, name: str) -> str:
         return f"{self.lines_out}/{name}"
 
+    def silences(self, name: str) -> str:
+        return f"{self.work}/silences/{name}"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.work}/checkpoints/{name}"
 
 
 def _lines(stream: DataFrame, layout: Layout, name: str, available_now: bool) -> StreamingQuery:
     writer = (
-        stream.select(render.stamped(F.col("line")).alias("value"))
+        stream.where("line is not null").select(render.stamped(F.col("line"), zone=machine_zone(stream.sparkSession)).alias("value"))
         .writeStream.format("text").outputMode("append").queryName(name)
         .option("path", layout.sink(name)).option("checkpointLocation", layout.checkpoint(name))
     )
@@ -56,35 +64,68 @@ def _jobs(layout: Layout) -> dict[str, tuple[steps.Steps, str, str]]:
     }
 
 
-def start_steps(spark: SparkSession, layout: Layout, available_now: bool = True,
-                max_files: int | None = None) -> list[StreamingQuery]:
-    """Start the queries that compute each result from its landed feed."""
-    return [job.start(feeds.stream(spark, feed, landed, max_files), f"{name}_steps", available_now)
-            for name, (job, feed, landed) in _jobs(layout).items()]
+# Results with windows, and what has a clock of its own in each.
+_CLOCKS = {"damage": None, "distance": "player"}
+
+
+def _start_steps(spark: SparkSession, layout: Layout, name: str, available_now: bool, max_files: int | None) -> StreamingQuery:
+    job, feed, landed = _jobs(layout)[name]
+    stream = feeds.stream(spark, feed, landed, max_files)
+    if name in _CLOCKS:
+        silent = T.StructType([f for f in stream.schema if f.name in ("ts", _CLOCKS[name])])
+        stream = stream.unionByName(spark.readStream.schema(silent).parquet(f"{layout.silences(name)}*"), allowMissingColumns=True)
+    return job.start(stream, f"{name}_steps", available_now)
 
 
-def start_lines(spark: SparkSession, layout: Layout, available_now: bool = True) -> list[StreamingQuery]:
-    """Start the queries that write each result's published rows as lines."""
-    results = {
+def _start_lines(spark: SparkSession, layout: Layout, name: str, available_now: bool) -> StreamingQuery:
+    schema, line = {
         "kda": (kda_stream.SNAPSHOTS, render.kda_line()),
         "damage": (windows.BOARDS, render.board_line(F.col("board"))),
         "distance": (windows.PATHS, render.distance_line()),
-    }
-    return [_lines(steps.published_stream(spark, f"{layout.work}/{name}", schema).select(line.alias("line")),
-                   layout, name, available_now)
-            for name, (schema, line) in results.items()]
+    }[name]
+    return _lines(steps.published_stream(spark, f"{layout.work}/{name}", schema).select(line.alias("line")), layout, name, available_now)
+
+
+def _start_quiet(spark: SparkSession, layout: Layout, name: str, quiet_s: float, check_s: float) -> StreamingQuery:
+    key = _CLOCKS[name]
+    schema = T.StructType([T.StructField(c, t) for c, t in ((key, T.StringType()), ("ts", T.TimestampType())) if c])
+    heard = steps.published_stream(spark, f"{layout.work}/{name}", schema, "heard")
+    return to_table(silences(heard, key, quiet_s, check_s), layout.silences(name), layout.checkpoint(f"{name}_quiet"),
+                    f"{name}_quiet", False, f"{check_s} seconds")
+
+
+def start(spark: SparkSession, layout: Layout, name: str, max_files: int | None = None, quiet_s: float = QUIET_S,
+          check_s: float = CHECK_S) -> StreamingQuery:
+    """Start one query of the application, by its name, and leave the others as they are.
+
+    It goes on from its own checkpoint, so it loses and repeats nothing. Names
+    are ``kda``, ``damage`` and ``distance`` for the lines, the same with
+    ``_steps`` for the results behind them, and ``damage_quiet`` and
+    ``distance_quiet`` for the timers that close windows after ``quiet_s``
+    seconds without events.
+    """
+    result, _, part = name.partition("_")
+    if part == "quiet":
+        return _start_quiet(spark, layout, result, quiet_s, check_s)
+    return _start_steps(spark, layout, result, False, max_files) if part else _start_lines(spark, layout, result, False)
 
 
 def run_once(spark: SparkSession, layout: Layout) -> None:
     """Process everything landed so far in every query, then stop."""
-    for start in (start_steps, start_lines):
-        for query in start(spark, layout):
+    for queries in ([_start_steps(spark, layout, name, True, None) for name in _jobs(layout)], _all_lines(spark, layout)):
+        for query in queries:
             query.awaitTermination()
 
 
-def start_all(spark: SparkSession, layout: Layout, max_files: int | None = None) -> list[StreamingQuery]:
+def _all_lines(spark: SparkSession, layout: Layout) -> list[StreamingQuery]:
+    return [_start_lines(spark, layout, name, True) for name in _jobs(layout)]
+
+
+def start_all(spark: SparkSession, layout: Layout, max_files: int | None = None, quiet_s: float = QUIET_S,
+              check_s: float = CHECK_S) -> list[StreamingQuery]:
     """Run all queries continuously; returns their handles."""
-    return [*start_steps(spark, layout, False, max_files), *start_lines(spark, layout, False)]
+    names = [*(f"{name}_steps" for name in _jobs(layout)), *_jobs(layout), *(f"{name}_quiet" for name in _CLOCKS)]
+    return [start(spark, layout, name, max_files, quiet_s, check_s) for name in names]
 
 
 def finish(spark: SparkSession, layout: Layout) -> None:
@@ -93,7 +134,7 @@ def finish(spark: SparkSession, layout: Layout) -> None:
     for job, _, _ in _jobs(layout).values():
         if job.close:
             job.close_all(spark)
-    for query in start_lines(spark, layout):
+    for query in _all_lines(spark, layout):
         query.awaitTermination()
 
 

@@ -23,13 +23,13 @@ from arenastat.sources.feeds import KILL_SCHEMA, SCHEMAS
 
 
 def to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, name: str,
-             available_now: bool = True) -> StreamingQuery:
+             available_now: bool = True, every: str = "10 seconds") -> StreamingQuery:
     """Append a stream to a Parquet table; the file sink commits each micro-batch once."""
     writer = (
         stream.writeStream.format("parquet").outputMode("append").queryName(name)
         .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 

@@ -82,6 +82,6 @@ def published(spark: SparkSession, folder: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(f"{folder}/step-*/rows")
 
 
-def published_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def published_stream(spark: SparkSession, folder: str, schema: T.StructType, table: str = "rows") -> DataFrame:
     """The same as a stream, which may start before the first step."""
-    return spark.readStream.schema(schema).parquet(f"{folder}/step-*/rows")
+    return spark.readStream.schema(schema).parquet(f"{folder}/step-*/{table}")

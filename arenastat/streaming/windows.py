@@ -8,7 +8,12 @@ player whose clock runs ahead closes nobody else's windows.
 The state is every clock and the on-time rows of windows that are still open.
 A window closes, and is emitted once, when its clock is the wait past its end:
 no later row can be on time for it. Closed windows go through the batch job's
-own operators. When a feed ends, ``Steps.close_all`` closes the rest.
+own operators.
+
+When events stop, event time stands still. So each step also publishes the
+latest ts it heard of each clock. ``quiet.silences`` turns those into silences,
+rows without a ``seq``, which come back with the feed and close what their clock
+has open. When a feed ends, ``Steps.close_all`` closes the rest at once.
 """
 
 from __future__ import annotations
@@ -61,16 +66,22 @@ def _windowed(folder: str, rows: T.StructType, keys: list[str], length_s: int, w
 
     def advance(batch: DataFrame, state: Tables) -> Tables:
         needed = [c for c in rows.names if c not in ("seq", "attacker")]
-        new = batch.select(rows.names).dropna(subset=needed)
+        new = batch.where("seq is not null").select(rows.names).dropna(subset=needed)
+        silent = batch.where("seq is null").select(*keys, F.col("ts").alias("silent_since"))
         carried = state["clocks"].select(
             *[(F.lit(BEFORE_ALL) if c == "seq" else F.col(c) if c in ("ts", *keys) else F.lit(None))
               .cast(rows[c].dataType).alias(c) for c in rows.names])
         clocked = clock(carried.unionByName(new), keys, target_rows)
         on_time = clocked.where((F.col("seq") != BEFORE_ALL) & ~F.coalesce(is_late(wait_s), F.lit(False)))
-        moved = state["clocks"].unionByName(new.select(*keys, "ts"), allowMissingColumns=True).groupBy(*keys).agg(
-            F.max("ts").alias("ts"), F.max("closed_to").alias("closed_to")).where("ts is not null")
-        moved = moved.withColumn("closes_to", F.greatest(F.col("ts") - wait, "closed_to"))
-        return emit(state["open"].unionByName(on_time.select(rows.names)), moved)
+        moved = state["clocks"].unionByName(new.select(*keys, "ts"), allowMissingColumns=True).unionByName(
+            silent, allowMissingColumns=True).groupBy(*keys).agg(*[F.max(c).alias(c) for c in ("ts", "closed_to", "silent_since")])
+        # A silence counts unless something newer has come since. As at the end of a feed, it closes all that can be open.
+        quiet = F.coalesce(F.col("silent_since") >= F.col("ts"), F.lit(False))
+        moved = moved.where("ts is not null").withColumn(
+            "closes_to", F.greatest(F.when(quiet, F.col("ts") + length).otherwise(F.col("ts") - wait), "closed_to"))
+        moved = moved.withColumn("ts", F.when(quiet, F.col("closes_to") + wait).otherwise(F.col("ts")))
+        heard = new.groupBy(*keys).agg(F.max("ts").alias("ts")).where("ts is not null")
+        return emit(state["open"].unionByName(on_time.select(rows.names)), moved) | {"heard": heard}
 
     def close(state: Tables) -> Tables:
         # The clock moves past the last window that can be open, so what comes for it later is late.

@@ -1,9 +1,13 @@
 """The continuous application: starting on fresh folders, ending, replaying a batch, and one name in most rows."""
 
+import time
 from datetime import datetime, timedelta, timezone
 
-from arenastat.operators import damage, kills, movement
-from arenastat.session import run_dir
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from arenastat.operators import damage, kills, movement, render
+from arenastat.session import machine_zone, run_dir
 from arenastat.sources import feeds
 from arenastat.sources.feeds import DAMAGE_SCHEMA, KILL_SCHEMA, MOVEMENT_SCHEMA
 from arenastat.streaming import app, kda, steps, windows
@@ -21,7 +25,8 @@ def test_all_queries_start_on_fresh_folders_and_finish(spark):
     running = app.start_all(spark, layout)
     try:
         for query in running:
-            query.processAllAvailable()
+            if not query.name.endswith("_quiet"):  # timers keep these busy without any rows
+                query.processAllAvailable()
         assert all(q.isActive and q.exception() is None for q in running)
     finally:
         for query in running:
@@ -84,3 +89,55 @@ def test_totals_from_a_new_checkpoint_are_added(spark):
         (stream.writeStream.foreachBatch(feed_streams.TotalsUpsert(f"{work}/table"))
          .option("checkpointLocation", f"{work}/{checkpoint}").trigger(availableNow=True).start().awaitTermination())
     assert [r.total_damage for r in feed_streams.read_damage_totals(spark, f"{work}/table").collect()] == [50]
+
+
+def wait_for(check, running, seconds=150):
+    """Poll until ``check`` holds while the queries run."""
+    end = time.time() + seconds
+    while not check():
+        assert time.time() < end and all(q.exception() is None for q in running)
+        time.sleep(1)
+
+
+def test_a_player_who_leaves_gets_the_last_window_while_queries_run(spark):
+    """One query is stopped and started again alone in between."""
+    work = run_dir(spark, "quiet-test")
+    layout = app.Layout(f"{work}/kills", f"{work}/damage", f"{work}/movement", f"{work}/out", f"{work}/state")
+
+    def move(seq, second, x):
+        spark.createDataFrame([(seq, T0 + timedelta(seconds=second), "oak", x, 0.0)], MOVEMENT_SCHEMA).write.mode("append").parquet(layout.movement_in)
+
+    def lines():
+        try:
+            return sorted(r.value[11:] for r in spark.read.text(layout.sink("distance")).collect())
+        except AnalysisException:
+            return []
+
+    move(1, 1, 0.0)
+    move(2, 2, 3.0)
+    first, second = "[DIST 20s] oak        moved 3.0 units", "[DIST 20s] oak        moved 0.0 units"
+    names = ("distance_steps", "distance", "distance_quiet")
+    running = {name: app.start(spark, layout, name, quiet_s=2, check_s=1) for name in names}
+    try:
+        wait_for(lambda: lines() == [first], running.values())
+        running["distance"].stop()
+        move(3, 50, 9.0)
+        move(4, 3, 9.0)  # its window has been closed
+        running["distance"] = app.start(spark, layout, "distance")
+        wait_for(lambda: lines() == [second, first], running.values())
+    finally:
+        for query in running.values():
+            query.stop()
+    assert lines() == [second, first]
+
+
+def test_lines_carry_the_wall_clock_of_the_machine(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    try:
+        clock = F.lit(datetime(2026, 1, 2, 20, 15, 1, tzinfo=timezone.utc))
+        line = render.stamped(F.lit("x"), clock, machine_zone(spark))
+        assert spark.range(1).select(line).first()[0] == "[01:45:01] x"
+    finally:
+        zones.setDefault(before)
