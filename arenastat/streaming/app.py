@@ -121,10 +121,10 @@ def _all_lines(spark: SparkSession, layout: Layout) -> list[StreamingQuery]:
     return [_start_lines(spark, layout, name, True) for name in _jobs(layout)]
 
 
-def start_all(spark: SparkSession, layout: Layout, max_files: int | None = None, quiet_s: float = QUIET_S,
+def start_all(spark: SparkSession, layout: Layout, max_files: int | None = None, quiet_s: float | None = QUIET_S,
               check_s: float = CHECK_S) -> list[StreamingQuery]:
-    """Run all queries continuously; returns their handles."""
-    names = [*(f"{name}_steps" for name in _jobs(layout)), *_jobs(layout), *(f"{name}_quiet" for name in _CLOCKS)]
+    """Run all queries continuously; returns their handles. With ``quiet_s`` None, only later events close a window."""
+    names = [*(f"{name}_steps" for name in _jobs(layout)), *_jobs(layout), *(f"{name}_quiet" for name in _CLOCKS if quiet_s is not None)]
     return [start(spark, layout, name, max_files, quiet_s, check_s) for name in names]
 
 

@@ -22,11 +22,10 @@ def test_all_queries_start_on_fresh_folders_and_finish(spark):
     spark.createDataFrame([(1, T0, "oak", "ash", 25, "slash")], DAMAGE_SCHEMA).write.parquet(f"{work}/damage")
     spark.createDataFrame([(1, T0, "oak", 1.0, 2.0)], MOVEMENT_SCHEMA).write.parquet(f"{work}/movement")
     layout = app.Layout(f"{work}/kills", f"{work}/damage", f"{work}/movement", f"{work}/out", f"{work}/state")
-    running = app.start_all(spark, layout)
+    running = app.start_all(spark, layout, quiet_s=None)
     try:
         for query in running:
-            if not query.name.endswith("_quiet"):  # timers keep these busy without any rows
-                query.processAllAvailable()
+            query.processAllAvailable()
         assert all(q.isActive and q.exception() is None for q in running)
     finally:
         for query in running:
