@@ -25,6 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenastat.llm.bitmaps import marked, marks
 from arenastat.llm.shingles import hash_words, lower_ascii, mix, text_blocks
 from arenastat.session import run_dir, write_table
 
@@ -120,8 +121,7 @@ def _count_phrases(filters: list[Broadcast]):
         for level, held in enumerate(filters):
             if level:  # the units that start at a word and at the next one make a longer unit
                 units, at = _join(units[both], units[both + 1]), at[both]
-            slot = units & np.uint64((1 << FILTER_BITS) - 1)
-            frequent = (held.value[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+            frequent = marked(units, held.value)
             units, at = units[frequent], at[frequent]
             both = np.flatnonzero((at[1:] == at[:-1] + 1) & (pieces[at[1:]] == pieces[at[:-1]]))
         return units[both], units[both + 1]
@@ -146,16 +146,6 @@ def _count_phrases(filters: list[Broadcast]):
     return run
 
 
-def _filter(units: DataFrame) -> Broadcast:
-    """A bitmap of all ``units``, whose size doesn't depend on theirs."""
-    slot = F.col("unit").bitwiseAND((1 << FILTER_BITS) - 1)
-    cells = units.groupBy(F.shiftright(slot, 6).alias("cell")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(unit & {63} as int))")).alias("bits")).toPandas()
-    held = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    held[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).view(np.uint64)
-    return units.sparkSession.sparkContext.broadcast(held)
-
-
 def _with_unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = (batch.column(k).to_numpy().view(np.uint64) for k in (0, 1))
@@ -196,7 +186,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
     filters, kept = [], []
     for length in range(2, longest + 1):
-        filters.append(_filter(units))
+        filters.append(marks(units, "unit", FILTER_BITS))
         pairs = texts.mapInArrow(_count_phrases(list(filters)), "a long, b long, n long").groupBy("a", "b").agg(
             F.sum("n").alias("n")).where(F.col("n") >= least).mapInArrow(_with_unit, "unit long, a long, b long, n long")
         first = units.select(F.col("unit").alias("a"), "lang", "words", "before")

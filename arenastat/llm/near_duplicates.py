@@ -29,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenastat.llm.bitmaps import marked, marks
 from arenastat.llm.components import connected_components
 from arenastat.llm.shingles import mix, shingle_sets
 from arenastat.session import run_dir, write_table
@@ -42,7 +43,7 @@ FREQUENT_KEPT = 1 << 19
 BLOCK_DOCS = 256
 BLOCK_SHINGLES = 1 << 19
 # Shingles counted together when looking for frequent ones; columns multiplied together.
-_COUNTED = 1 << 22
+_COUNTED = 1 << 21
 _COLUMNS = 1 << 12
 
 
@@ -187,6 +188,16 @@ def _multiply(threshold: int):
     return run
 
 
+def _keep_marked(shared):
+    """The id and text of rows whose hashed id is in the bitmap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marked(batch.column(2).to_numpy().view(np.uint64), shared.value))).select(["id", "text"])
+
+    return run
+
+
 def _without_contained(members: DataFrame) -> DataFrame:
     """Drop groups of one, and each group whose documents all belong to one earlier group, which compares them anyway."""
     lists = members.groupBy("id").agg(F.collect_set("group").alias("groups")).select("groups", F.explode("groups").alias("group"))
@@ -235,11 +246,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sized = members.join(classes.select("id", "n", "copies"), "id")
     parts = sized.groupBy("group").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("parts"))
-    # Stored, so that its size is known: while it is small, texts are looked up where they lie and not shuffled.
     homes = write_table(sized.join(parts, "group").groupBy("id", "n", "copies").agg(
         F.collect_list(F.struct("group", "parts")).alias("homes")), f"{folder}/homes")
     # Texts travel to the blocks, not sets: a compressed text takes less than half the room of its hashes.
-    placed = homes.join(docs, "id").select(
+    # Only those of documents that are compared leave their partition.
+    compared = marks(homes, F.xxhash64("id"))
+    texts = docs.where("id is not null").withColumn("hash", F.xxhash64("id")).mapInArrow(_keep_marked(compared), "id long, text string")
+    placed = homes.join(texts, "id").select(
         "id", "n", "copies", "text", F.col("homes.group").alias("groups"), F.explode("homes").alias("home"))
     placed = placed.withColumn("part", F.pmod(F.xxhash64("id"), F.col("home.parts")))
     cells = placed.select(
