@@ -2,12 +2,13 @@
 
 Packing starts best-fit and is then improved by local search over the underfull
 sequences: a document moves to a fuller sequence, or one or two documents of an
-emptier one replace a smaller one there. Each exchange raises the sum of squared
-fill, so the gaps gather in few sequences until those are empty.
+emptier one replace a smaller one there. Only exchanges that raise the sum of
+squared fill are made, so the gaps gather in few sequences until those are empty.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from arenastat.llm.tokens import encode, encoder, tokenizer_dir
+from arenastat.session import run_dir, write_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 # Pieces packed together. Each such group leaves about one sequence underfull.
 GROUP_PIECES = 1 << 14
+# A partition keeps a sequence that wastes at most this fraction of its tokens.
+WASTE = 256
 PASSES = 4
 # Larger partners tried for a two-for-one exchange.
 _PAIRS = 12
@@ -134,27 +138,28 @@ def exchange(bins: list[list[int]], sizes: list[int], capacity: int) -> list[lis
             out, wanted = _best_exchange([None, *sorted(held[k])], sizes, capacity - fill[k], pool)
             if not wanted:
                 break
-            taken = []
-            for size in wanted:
-                item, home = pool.take(size)
-                taken.append((item, home))
-                held[home].discard(item)
-                fill[home] -= size
+            taken = [(*pool.take(size), size) for size in wanted]
+            change = Counter({k: sum(wanted)})
+            for _, home, size in taken:
+                change[home] -= size
+            home = None
+            if out is not None:
+                home = next((h for _, h, _ in taken if fill[h] + change[h] + sizes[out] <= capacity), None)
+                change.update({home: sizes[out], k: -sizes[out]})
+            gain = sum((fill[b] + by) ** 2 - fill[b] ** 2 for b, by in change.items() if b is not None)
+            if gain <= 0 or None in change:  # it wouldn't gather the gaps, or no donor has room for what would leave
+                for item, donor, size in taken:
+                    pool.add(item, size, donor)
+                break
+            for b, by in change.items():
+                fill[b] += by
+            for item, donor, _ in taken:
+                held[donor].discard(item)
             if out is not None:
-                home = next((h for _, h in taken if fill[h] + sizes[out] <= capacity), None)
-                if home is None:  # no donor has room for what would leave
-                    for item, home in taken:
-                        held[home].add(item)
-                        fill[home] += sizes[item]
-                        pool.add(item, sizes[item], home)
-                    break
                 held[k].discard(out)
                 held[home].add(out)
-                fill[home] += sizes[out]
-                fill[k] -= sizes[out]
                 pool.add(out, sizes[out], home)
-            held[k].update(item for item, _ in taken)
-            fill[k] += sum(wanted)
+            held[k].update(item for item, _, _ in taken)
     return [sorted(b) for b in held if b]
 
 
@@ -192,32 +197,29 @@ def pack(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``; each sequence is filled from 0 without gaps.
+def _place(pieces: DataFrame, capacity: int, first_id: int, waste: int | None) -> DataFrame:
+    """``pieces`` packed within their partitions, about ``GROUP_PIECES`` at a time.
 
-    ``pieces`` needs a ``length`` of 1 to ``capacity`` in every row; all its
-    columns are kept, and older columns with the new names are replaced. Each
-    partition is packed where it lies, about ``GROUP_PIECES`` at a time, so no
-    token ids are shuffled, and a lost task packs its own sequences again and
-    no others. Ids may repeat or be null.
+    Sequences that waste more than ``waste`` tokens are dissolved: their pieces get no place.
     """
-    pieces = pieces.drop("sequence_id", "offset")
     names = [*pieces.columns, "sequence_id", "offset"]
 
     def placed(held: list[pa.RecordBatch], first: int) -> Iterator[pa.RecordBatch]:
         sizes = np.concatenate([batch.column("length").to_numpy() for batch in held])
-        sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+        sequence, offset = np.full(len(sizes), -1), np.zeros(len(sizes), np.int64)
         for number, members in enumerate(pack(sizes, capacity), first):
-            sequence[members] = number
-            offset[members] = np.cumsum(sizes[members]) - sizes[members]
+            if waste is None or capacity - sizes[members].sum() <= waste:
+                sequence[members] = number
+                offset[members] = np.cumsum(sizes[members]) - sizes[members]
         at = 0
         for batch in held:
             own = slice(at, at + len(batch))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sequence[own]), pa.array(offset[own])], names=names)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(sequence[own], mask=sequence[own] < 0), pa.array(offset[own])], names=names)
             at += len(batch)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, held, rows = TaskContext.get().partitionId() << 32, [], 0
+        first, held, rows = first_id + (TaskContext.get().partitionId() << 32), [], 0
         for batch in batches:
             held.append(batch)
             rows += len(batch)
@@ -228,3 +230,22 @@ def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFr
             yield from placed(held, first)
 
     return pieces.mapInArrow(run, StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())]))
+
+
+def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``; each sequence is filled from 0 without gaps.
+
+    ``pieces`` needs a ``length`` of 1 to ``capacity`` in every row; all its
+    columns are kept, and older columns with the new names are replaced. Ids
+    may repeat or be null.
+
+    Each partition is packed where it lies, and stored. Only the pieces of
+    sequences that stay underfull move on, to be packed again with those of all
+    other partitions. So few token ids are shuffled, and however many
+    partitions there are, about one sequence in ``GROUP_PIECES`` pieces is underfull.
+    """
+    folder = run_dir(pieces.sparkSession, "packing")
+    first = write_table(_place(pieces.drop("sequence_id", "offset"), capacity, 0, capacity // WASTE), folder)
+    left = first.where("sequence_id is null").drop("sequence_id", "offset")
+    groups = -(-left.count() // GROUP_PIECES)
+    return first.where("sequence_id is not null").unionByName(_place(left.repartition(max(1, groups)), capacity, 1 << 62, None))
