@@ -72,12 +72,17 @@ class _Search:
             for (half, low, high), mine in zip(node.halves, (near, ~near)):
                 going = mine if first else ~mine
                 if not first:
-                    worst = np.sqrt(np.maximum(self.reach[asking] - 2 * self.score[asking, -1], 0)) * self.factor + 1e-9
+                    # The margin covers rounding, which is largest where distances are near 0.
+                    worst = np.sqrt(np.maximum(self.reach[asking] - 2 * self.score[asking, -1], 0)) * self.factor
+                    worst += 1e-6 * np.sqrt(self.reach[asking])
                     going = going & (away - high <= worst) & (low - away <= worst)
                 self.visit(half, asking[going])
 
     def compare(self, rows: np.ndarray, asking: np.ndarray) -> None:
-        scores = self.queries[asking] @ self.vectors[rows].T
+        # Summed coordinate by coordinate, so that equal vectors have equal scores wherever they are compared.
+        scores = np.zeros((len(asking), len(rows)))
+        for of_query, of_row in zip(self.queries[asking].T, self.vectors[rows].T):
+            scores += np.multiply.outer(of_query, of_row)
         ids = np.broadcast_to(self.ids[rows], scores.shape)
         scores = np.where(ids == self.own[asking, None], -np.inf, scores)
         scores, ids = np.hstack([self.score[asking], scores]), np.hstack([self.found[asking], ids])

@@ -42,15 +42,23 @@ def communication_matrix(sent: list[int], received: list[int], seed: int) -> np.
 
 
 def _hypergeometric(draw: np.random.Generator, good: int, bad: int, n: int) -> int:
-    """One hypergeometric draw; above numpy's range, its normal limit within the exact bounds."""
+    """One hypergeometric draw of any size."""
     low, high = max(0, n - bad), min(good, n)
     if low == high:
         return low
     if max(good, bad) < 10**9:
         return int(draw.hypergeometric(good, bad, n))
-    share, total = good / (good + bad), good + bad
-    spread = (n * share * (1 - share) * (total - n) / (total - 1)) ** 0.5
-    return min(high, max(low, round(draw.normal(n * share, spread))))
+    # Above numpy's range: invert the exact law, whose probabilities follow from each other. Outcomes more than
+    # 12 standard deviations off have less weight than the last bit of a uniform number.
+    total = good + bad
+    middle = min(high, max(low, (good + 1) * (n + 1) // (total + 2)))
+    spread = (n * (good / total) * (bad / total) * ((total - n) / (total - 1))) ** 0.5
+    first, last = max(low, middle - int(12 * spread) - 12), min(high, middle + int(12 * spread) + 12)
+    k = np.arange(first, last, dtype=np.float64)
+    steps = np.log(good - k) + np.log(n - k) - np.log(k + 1) - np.log(float(bad - n) + k + 1)
+    weights = np.concatenate(([0.0], np.cumsum(steps)))
+    upto = np.cumsum(np.exp(weights - weights.max()))
+    return first + int(np.searchsorted(upto, draw.random() * upto[-1], side="right"))
 
 
 def shuffle_into_shards(docs: DataFrame, id_col: str = "doc_id", shards: int = 24, seed: int = 0, parts: int = LEAST_PARTS) -> DataFrame:

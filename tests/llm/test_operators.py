@@ -140,6 +140,17 @@ def test_communication_matrix_has_exact_sums():
     assert matrix.sum(axis=1).tolist() == [5, 0, 17, 8] and matrix.sum(axis=0).tolist() == [10, 10, 10]
 
 
+def test_communication_matrix_beyond_numpys_range():
+    """Sums are exact, and draws have the mean and spread of the law, in large tables as in small ones."""
+    matrix = sharding.communication_matrix([5 * 10**9, 3 * 10**9 + 1], [4 * 10**9, 4 * 10**9 + 1], seed=2)
+    assert matrix.sum(axis=1).tolist() == [5 * 10**9, 3 * 10**9 + 1] and matrix.sum(axis=0).tolist() == [4 * 10**9, 4 * 10**9 + 1]
+    for good, bad, n in ((2 * 10**9, 6 * 10**9, 4000), (3 * 10**9, 10**9, 2 * 10**9)):
+        draw, total = np.random.default_rng(4), good + bad
+        found = np.array([sharding._hypergeometric(draw, good, bad, n) for _ in range(300)], float)
+        spread = (n * good / total * bad / total * (total - n) / (total - 1)) ** 0.5
+        assert abs(found.mean() - n * good / total) < 4 * spread / 300**0.5 and 0.8 < found.std() / spread < 1.2
+
+
 def test_mix_meets_its_targets(spark, empty):
     texts = [" ".join(["w"] * (1 + i * i % 90)) for i in range(900)] + [None, ""]
     sources = [None if i % 4 == 3 else "abc"[i % 4] for i in range(900)] + ["a", "empty"]
@@ -242,6 +253,18 @@ def test_nearest_equals_brute_force(spark):
         assert [i for i, _ in found] == best and [s for _, s in found] == pytest.approx([scores[i] for i in best])
 
 
+def test_equal_vectors_rank_by_id_across_leaves_and_shards(spark, monkeypatch):
+    monkeypatch.setattr("arenastat.llm.nearest.SHARD_ROWS", 500)
+    draw = np.random.default_rng(6)
+    vectors = np.repeat(draw.normal(size=(60, 24)), 25, axis=0)[draw.permutation(1500)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in nearest(table, F.col("vec_id") % 20 == 0, k=20).orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.vec_id)
+    scores = np.round(vectors @ vectors.T, 9)
+    assert got == {q: sorted((i for i in range(1500) if i != q), key=lambda i: (-scores[i, q], i))[:20] for q in range(0, 1500, 20)}
+
+
 def test_urls_get_the_longest_site_rule(spark):
     urls = {
         "http://A.Example.com/en/1": ("a.example.com", "/en/1", "example.com/en/", "block"),
