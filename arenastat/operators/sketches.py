@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 from arenastat.functions.timewin import minute_start
 
-# HLL accuracy: 2^12 buckets give about 1.6% standard error.
-HLL_LG_K = 12
+# HLL accuracy: 2^14 buckets give about 0.8% standard error, so that every minute is well within 5%.
+HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 # Misra-Gries counters per partition: error at most n / 2001 < 0.0005 n.
 HEAVY_COUNTERS = 2000
