@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arenastat.functions.stats import kda_ratio
 from arenastat.functions.timewin import hour_start
-from arenastat.operators.scan import DEFAULT_TARGET_ROWS, bucket, chunk_width, prefix_scan, previous_row
+from arenastat.operators.scan import DEFAULT_TARGET_ROWS, chunked, prefix_scan, previous_row
 
 KDA_COLUMNS = ["player", "kills", "deaths", "assists", "ratio"]
 
@@ -65,9 +65,9 @@ def running(kills: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFra
 
 def snapshots(deltas: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """The same from deltas as ``fanout`` gives them."""
-    width = chunk_width(deltas, ["player"], F.col("seq"), target_rows)
+    deltas, chunk = chunked(deltas, ["player"], F.col("seq"), target_rows)
     scanned = prefix_scan(
-        deltas, ["player"], ["seq", "pos"], bucket(F.col("seq"), width),
+        deltas, ["player"], ["seq", "pos"], chunk,
         [("kills_sum", F.col("kills").cast("long"), "sum"),
          ("deaths_sum", F.col("deaths").cast("long"), "sum"),
          ("assists_sum", F.col("assists").cast("long"), "sum")],
@@ -135,9 +135,7 @@ def streaks(kills: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFra
     far at their last death. Both are running scans (a sum, then a max), so
     the computation splits a hot player into chunks like ``running``.
     """
-    deltas = fanout(kills)
-    width = chunk_width(deltas, ["player"], F.col("seq"), target_rows)
-    chunk = bucket(F.col("seq"), width)
+    deltas, chunk = chunked(fanout(kills), ["player"], F.col("seq"), target_rows)
     with_kills = prefix_scan(
         deltas, ["player"], ["seq", "pos"], chunk,
         [("cum_kills", F.col("kills").cast("long"), "sum")],
@@ -160,9 +158,7 @@ def streaks(kills: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFra
 def multi_kills(kills: DataFrame, gap_s: int = 10, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Bursts of two or more kills by one killer, at most ``gap_s`` apart in event time."""
     rows = kills.where(F.col("killer").isNotNull() & F.col("ts").isNotNull()).select("seq", "ts", "killer")
-    us = F.unix_micros("ts")
-    width = chunk_width(rows, ["killer"], us, target_rows)
-    chunk = bucket(us, width)
+    rows, chunk = chunked(rows, ["killer"], F.unix_micros("ts"), target_rows)
     with_prev = previous_row(rows, ["killer"], ["ts", "seq"], chunk, ["ts"])
     starts = with_prev.withColumn(
         "starts",
@@ -218,12 +214,11 @@ def trades(kills: DataFrame, window_s: int = 5, target_rows: int = DEFAULT_TARGE
         timed.where(F.col("victim").isNotNull()).select(
             F.col("victim").alias("player"), "seq", "ts", F.lit(False).alias("is_kill"))
     ).withColumn("us", F.unix_micros("ts"))
-    width = chunk_width(events, ["player"], F.col("us"), target_rows)
-    chunk = None if width <= 0 else -F.floor(F.col("us") / F.lit(width)).cast("long")
+    events, chunk = chunked(events, ["player"], F.col("us"), target_rows)
     death_us = F.when(~F.col("is_kill"), F.col("us"))
     scanned = prefix_scan(
         events.withColumn("neg_us", -F.col("us")).withColumn("neg_seq", -F.col("seq")),
-        ["player"], ["neg_us", "neg_seq", "is_kill"], chunk, [("next_death_us", death_us, "min")], inclusive=False,
+        ["player"], ["neg_us", "neg_seq", "is_kill"], None if chunk is None else -chunk, [("next_death_us", death_us, "min")], inclusive=False,
     )
     kills_only = scanned.where("is_kill")
     traded = F.col("next_death_us").isNotNull() & (F.col("next_death_us") - F.col("us") <= F.lit(window_s * 1_000_000))

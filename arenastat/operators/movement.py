@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenastat.functions.stats import euclid
 from arenastat.functions.timewin import DISTANCE_LENGTH_S, GAME_EPOCH, hour_start, minute_start, seconds_between, window
 from arenastat.operators.damage import BOARD_SPLIT
-from arenastat.operators.scan import DEFAULT_TARGET_ROWS, bucket, chunk_width, prefix_scan, previous_row
+from arenastat.operators.scan import DEFAULT_TARGET_ROWS, chunked, prefix_scan, previous_row
 
 # The map is 1000 by 1000 units; heat-map cells are 100 by 100.
 MAP_SIZE = 1000.0
@@ -32,18 +32,18 @@ def positions(movement: DataFrame) -> DataFrame:
     )
 
 
-def with_steps(rows: DataFrame, keys: list[str], target_rows: int = DEFAULT_TARGET_ROWS,
-               width: int | None = None) -> DataFrame:
+def with_steps(rows: DataFrame, keys: list[str], target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Add dx, dy, step and gap_seconds from the previous row of the same ``keys``.
 
-    The first row of each key gets nulls. Rows are chunked by event-time
-    buckets of ``width`` microseconds (planned from the data when not given),
-    so a hot player's path is computed by many tasks.
+    The first row of each key gets nulls. A hot player's rows are chunked by
+    event time, so that many tasks compute the path.
     """
-    us = F.unix_micros("ts")
-    if width is None:
-        width = chunk_width(rows, keys, us, target_rows)
-    linked = previous_row(rows, keys, ["ts", "seq"], bucket(us, width), ["ts", "x", "y"])
+    return steps_in_chunks(*chunked(rows, keys, F.unix_micros("ts"), target_rows), keys).drop("_chunk")
+
+
+def steps_in_chunks(rows: DataFrame, chunk: Column | None, keys: list[str]) -> DataFrame:
+    """The same for rows that ``chunked`` has split, which stay so for the next scan."""
+    linked = previous_row(rows, keys, ["ts", "seq"], chunk, ["ts", "x", "y"])
     dx = F.col("x") - F.col("prev.x")
     dy = F.col("y") - F.col("prev.y")
     return linked.select(
@@ -149,11 +149,8 @@ def heatmap(movement: DataFrame) -> DataFrame:
 
 def sessions(movement: DataFrame, gap_s: int = SESSION_GAP_S, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Play sessions per player, split where positions are more than ``gap_s`` apart."""
-    rows = positions(movement)
-    us = F.unix_micros("ts")
-    width = chunk_width(rows, ["player"], us, target_rows)
-    chunk = bucket(us, width)
-    linked = with_steps(rows, ["player"], target_rows, width)
+    rows, chunk = chunked(positions(movement), ["player"], F.unix_micros("ts"), target_rows)
+    linked = steps_in_chunks(rows, chunk, ["player"])
     flagged = linked.withColumn(
         "opens", F.when(F.col("gap_seconds").isNull() | (F.col("gap_seconds") > gap_s), 1).otherwise(0).cast("long")
     )

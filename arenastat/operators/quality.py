@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenastat.functions.timewin import LATE_WAIT_S, seconds_between
-from arenastat.operators.scan import DEFAULT_TARGET_ROWS, bucket, chunk_width, prefix_scan
+from arenastat.operators.scan import DEFAULT_TARGET_ROWS, chunked, prefix_scan
 
 KILL_CONTENT = ["ts", "killer", "victim", "assistants"]
 DAMAGE_CONTENT = ["ts", "attacker", "target", "damage_amount", "ability"]
@@ -34,10 +34,9 @@ def clock(rows: DataFrame, keys: list[str], target_rows: int = DEFAULT_TARGET_RO
     An exclusive running max in seq order, chunked by seq range; with no keys
     it is one clock for the whole feed.
     """
-    width = chunk_width(rows, keys, F.col("seq"), target_rows)
-    return prefix_scan(
-        rows, keys, ["seq"], bucket(F.col("seq"), width), [("clock_ts", F.col("ts"), "max")], inclusive=False
-    )
+    rows, chunk = chunked(rows, keys, F.col("seq"), target_rows)
+    clocked = prefix_scan(rows, keys, ["seq"], chunk, [("clock_ts", F.col("ts"), "max")], inclusive=False)
+    return clocked.drop("_chunk")
 
 
 def is_late(wait_s: int = LATE_WAIT_S):

@@ -2,17 +2,17 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
 one task. One name (a shared default such as ``Guest``) can hold a third of
-all rows, so the scans here split each key's ordered rows into chunks by a
-monotone bucket of the ordering value:
+all rows, so the scans here split the ordered rows of a hot key into chunks:
 
 1. aggregate each (key, chunk) to one row (partial aggregation, no skew);
 2. scan those small per-chunk rows per key to get each chunk's carry-in;
 3. join the carry onto the rows and finish with a window per (key, chunk).
 
 The join and the final window share one hash partitioning on (key, chunk),
-so the rows are shuffled once. The chunk width is derived from the data so
-that a chunk of the hottest key holds about ``target_rows`` rows; results are
-exact for any width. When no key holds more than ``target_rows`` rows, every
+so the rows are shuffled once. Each hot key gets split points of its own, which
+follow where its rows lie, so a key that is busy for a minute and one that is
+busy all day both end up with chunks of about ``target_rows`` rows. Results are
+exact for any chunks. When no key holds more than ``target_rows`` rows, every
 key fits one task and a plain window per key runs instead.
 """
 
@@ -25,53 +25,63 @@ from pyspark.sql import functions as F
 
 from arenastat.session import run_dir, write_table
 
-# Rows of the hottest key per chunk: big enough to amortise the extra
+# Rows of a hot key per chunk: big enough to amortise the extra
 # per-chunk rows, small enough for one task's sort to stay in memory.
 DEFAULT_TARGET_ROWS = 1 << 20
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def chunk_width(df: DataFrame, keys: list[str], value: Column, target_rows: int = DEFAULT_TARGET_ROWS) -> int:
-    """Bucket width of ``value`` giving at most about ``target_rows`` rows per chunk of any key.
+def _cell(value: Column, low, width) -> Column:
+    """Start of the cell that holds ``value``, for cells of ``width`` from ``low`` on."""
+    return value - F.pmod(value - low, width)
 
-    First a row count per key (a hash aggregate). Only the keys holding more
-    than ``target_rows`` rows (at most rows / target_rows of them) get a second
-    look: the 1st to 99th percentile span of their own values, divided into
-    ceil(rows / target_rows) buckets; the smallest such width wins. Using the
-    key's own span keeps a key that is busy in a short stretch of time split,
-    and the percentiles keep outliers (such as 1970 stamps) from stretching it.
-    Returns 0 (no splitting) when there are keys and none exceeds ``target_rows``.
+
+def chunked(
+    df: DataFrame, keys: list[str], value: Column, target_rows: int = DEFAULT_TARGET_ROWS
+) -> tuple[DataFrame, Column | None]:
+    """``df`` with a chunk per row, and the column that holds it; None if no key needs splitting.
+
+    Chunks don't decrease along ``value``, an integer column without nulls. The
+    span of each hot key is cut into equal cells, and a cell that still holds
+    more than twice ``target_rows`` is cut again, from its own first to its own
+    last value. So bursts get narrow cells and outliers (such as 1970 stamps)
+    cost one more cut. Only rows with the same key and value can't be parted.
+
+    Each cut reads the rows in crowded cells once. Its table has at most one row
+    per ``target_rows`` rows; it is stored, so Spark knows its size and
+    broadcasts it only while it is small.
     """
+    chunk, folder = F.lit(0).cast("long"), run_dir(df.sparkSession, "chunks")
     if not keys:
         # One order over the whole feed would be one task, so it is always split.
-        n, span = df.agg(F.count("*"), F.percentile_approx(value, [0.01, 0.99], 100)).first()
-        parts = max(math.ceil(n / target_rows), df.sparkSession.sparkContext.defaultParallelism)
-        return max(1, int((span[1] - span[0]) / parts)) if span else 1
-    hot = df.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > target_rows)
-    if hot.isEmpty():
-        return 0
-    spans = df.join(hot, on=keys, how="inner").groupBy(*keys).agg(
-        F.first("n").alias("n"), F.percentile_approx(value, [0.01, 0.99], 100).alias("q")
-    )
-    narrowest = spans.agg(
-        F.min((F.col("q")[1] - F.col("q")[0]) / F.ceil(F.col("n") / F.lit(target_rows)))
-    ).first()[0]
-    return max(1, int(narrowest))
-
-
-def bucket(value: Column, width: int) -> Column | None:
-    """Chunk id of ``value``, or None when a width of 0 says no key needs splitting."""
-    if width <= 0:
-        return None
-    return F.floor(value / F.lit(width)).cast("long")
+        n, low, high = df.agg(F.count("*"), F.min(value), F.max(value)).first()
+        if n:
+            parts = max(math.ceil(n / target_rows), df.sparkSession.sparkContext.defaultParallelism)
+            chunk = _cell(value, F.lit(low), F.lit((high - low) // parts + 1))
+    at = [*keys, "_chunk"]
+    rows = df.withColumn("_chunk", chunk)
+    crowded, limit = rows.select(*at, value.alias("_value")), target_rows if keys else 2 * target_rows
+    cuts = 0
+    while True:
+        cells = crowded.groupBy(*at).agg(
+            F.count("*").alias("_n"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+        ).where((F.col("_n") > limit) & (F.col("_high") > F.col("_low")))
+        width = F.floor((F.col("_high") - F.col("_low")) / F.ceil(F.col("_n") / F.lit(target_rows))) + 1
+        cells = write_table(cells.select(*at, "_low", width.alias("_width")), f"{folder}/{cuts}")
+        if cells.isEmpty():
+            return (rows, F.col("_chunk")) if cuts or not keys else (df, None)
+        crowded = crowded.join(cells, at).select(*keys, _cell(F.col("_value"), F.col("_low"), F.col("_width")).alias("_chunk"), "_value")
+        rows = rows.join(cells, at, "left").select(
+            *df.columns, F.coalesce(_cell(value, F.col("_low"), F.col("_width")), "_chunk").alias("_chunk"))
+        cuts, limit = cuts + 1, 2 * target_rows
 
 
 def prefix_scan(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    chunk: Column,
+    chunk: Column | None,
     specs: list[tuple[str, Column, str]],
     inclusive: bool = True,
 ) -> DataFrame:
@@ -121,7 +131,7 @@ def previous_row(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    chunk: Column,
+    chunk: Column | None,
     cols: list[str],
     name: str = "prev",
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from arenastat.operators import kills as kl
 from arenastat.operators import movement as mv
 from arenastat.operators import quality as qa
-from arenastat.operators.scan import dense_index
+from arenastat.operators.scan import chunked, dense_index
 from arenastat.sources import feeds
 from compare import rows_of_spark, _sort_key, close
 
@@ -40,13 +40,26 @@ def test_clocks_split_by_seq(spark, sf001):
     same(qa.movement_late(movement, target_rows=50), qa.movement_late(movement))
 
 
-def test_hot_key_is_spread_over_tasks(spark, sf001):
-    from arenastat.operators.scan import bucket, chunk_width
-    movement = mv.positions(feeds.movement(spark, sf001))
-    us = F.unix_micros("ts")
-    width = chunk_width(movement, ["player"], us, 500)
-    per_chunk = movement.groupBy("player", bucket(us, width).alias("c")).count()
-    assert per_chunk.where("player = 'Guest'").count() > 5
+def test_each_hot_key_gets_even_chunks(spark):
+    # One player is steady, one has all but a few rows in a burst, and both have a stamp from 1970.
+    steady = spark.range(20_000).select(F.lit("steady").alias("player"), (F.col("id") * 1_000_000 + 10**15).alias("at"))
+    burst = spark.range(20_000).select(
+        F.lit("burst").alias("player"), (F.col("id") * F.when(F.col("id") < 19_900, 3).otherwise(10**9) + 10**15).alias("at"))
+    old = spark.createDataFrame([("steady", 0), ("burst", 0), ("calm", 5)], "player string, at long")
+    rows, chunk = chunked(steady.union(burst).union(old), ["player"], F.col("at"), 500)
+    sizes = rows.groupBy("player", chunk.alias("chunk")).agg(F.count("*").alias("n"), F.min("at").alias("low"), F.max("at").alias("high"))
+    found = sorted(sizes.collect(), key=lambda r: (r.player, r.chunk))
+    assert sum(r.n for r in found) == 40_003 and max(r.n for r in found) <= 1000
+    assert len(found) < 200
+    assert all(a.high < b.low for a, b in zip(found, found[1:]) if a.player == b.player)
+
+
+def test_rows_that_cannot_be_parted_stay_together(spark):
+    rows, chunk = chunked(spark.range(100).select(F.lit("a").alias("k"), F.lit(7).cast("long").alias("at")), ["k"], F.col("at"), 10)
+    assert chunk is None and rows.columns == ["k", "at"]
+    for n in (0, 100):
+        rows, chunk = chunked(spark.range(n), [], F.col("id"), 10)
+        assert rows.groupBy(chunk).count().where("count > 20").count() == 0 and rows.count() == n
 
 
 def test_dense_index_numbers_rows_in_order(spark):
