@@ -126,10 +126,10 @@ def leader_split(board: DataFrame) -> DataFrame:
 
 
 def board(hits: DataFrame) -> DataFrame:
-    """A damage board: attacker, total_damage and the first hit that put them on it."""
+    """A damage board: attacker, total_damage and the packed key of the first hit that put them on it."""
     return hits.groupBy("attacker").agg(
         F.sum("damage_amount").cast("long").alias("total_damage"),
-        F.min(F.struct("ts", "seq")).alias("first"),
+        F.min(first_key()).alias("first"),
     )
 
 
@@ -139,13 +139,12 @@ def merge_boards(left: DataFrame, right: DataFrame) -> DataFrame:
     ``board_order`` lists the left board's attackers in their order, then the
     attackers found only on the right in theirs. The inputs are unchanged.
     """
-    tagged = left.select("attacker", "total_damage", F.struct(F.lit(0).alias("side"), F.col("first").alias("first")).alias("o")).unionByName(
-        right.select("attacker", "total_damage", F.struct(F.lit(1).alias("side"), F.col("first").alias("first")).alias("o"))
-    )
-    merged = tagged.groupBy("attacker").agg(
-        F.sum("total_damage").cast("long").alias("total_damage"), F.min("o").alias("o")
+    sides = left.select("attacker", "total_damage", F.col("first").alias("on_left")).unionByName(
+        right.select("attacker", "total_damage", F.col("first").alias("on_right")), allowMissingColumns=True)
+    merged = sides.groupBy("attacker").agg(
+        F.sum("total_damage").cast("long").alias("total_damage"), F.min("on_left").alias("on_left"), F.min("on_right").alias("on_right")
     )
-    indexed = dense_index(merged, [F.col("o")], "board_order")
+    indexed = dense_index(merged, [F.col("on_left").asc_nulls_last(), F.col("on_right")], "board_order")
     return indexed.select("attacker", "total_damage", F.col("board_order").cast("int").alias("board_order"))
 
 

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenastat.functions.stats import euclid
+from arenastat.functions.stats import euclid, first_key, key_ts
 from arenastat.functions.timewin import DISTANCE_LENGTH_S, GAME_EPOCH, hour_start, minute_start, seconds_between, window
 from arenastat.operators.damage import BOARD_SPLIT
 from arenastat.operators.scan import DEFAULT_TARGET_ROWS, chunked, prefix_scan, previous_row
@@ -67,17 +67,18 @@ def distance_total(movement: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS)
 
 def last_position(movement: DataFrame) -> DataFrame:
     """Each player's last position by (ts, seq)."""
-    last = positions(movement).groupBy("player").agg(
-        F.max_by(F.struct("ts", "x", "y"), F.struct("ts", "seq")).alias("p")
+    # Plain numbers instead of structs, so the aggregate stays a hash aggregate.
+    return positions(movement).groupBy("player").agg(
+        key_ts(F.max(first_key())).alias("last_ts"),
+        F.max_by("x", first_key()).alias("last_x"), F.max_by("y", first_key()).alias("last_y"),
     )
-    return last.select("player", F.col("p.ts").alias("last_ts"), F.col("p.x").alias("last_x"), F.col("p.y").alias("last_y"))
 
 
 def tracker(rows: DataFrame, keys: list[str], target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Path length and last point per ``keys``: the state a distance tracker keeps."""
     return with_steps(rows, keys, target_rows).groupBy(*keys).agg(
         F.coalesce(F.sum("step"), F.lit(0.0)).alias("distance"),
-        F.max_by(F.struct("x", "y"), F.struct("ts", "seq")).alias("last"),
+        F.struct(F.max_by("x", first_key()).alias("x"), F.max_by("y", first_key()).alias("y")).alias("last"),
     )
 
 

@@ -54,3 +54,10 @@ def test_distance_windows_shuffle_once(spark, sf001, no_adaptive):
 def test_scans_read_only_needed_columns(spark, sf001, no_adaptive):
     plan = executed(dmg.totals(feeds.damage(spark, sf001)))
     assert "ReadSchema: struct<seq:bigint,ts:timestamp,attacker:string,damage_amount:bigint>" in plan
+
+
+def test_last_positions_and_boards_aggregate_by_hash(spark, sf001, no_adaptive):
+    movement, damage = feeds.movement(spark, sf001), feeds.damage(spark, sf001)
+    for df in (mv.last_position(movement), mv.tumbling(movement), dmg.board(damage)):
+        plan = executed(df)
+        assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
