@@ -40,15 +40,21 @@ def _totals_aggs():
     ]
 
 
-def _unpack_first(df: DataFrame) -> DataFrame:
+def unpack_first(df: DataFrame) -> DataFrame:
+    """Replace the packed key ``first`` by first_seen_ts and first_seen_seq."""
     return df.withColumn("first_seen_ts", key_ts("first")).withColumn(
         "first_seen_seq", key_seq("first")
     ).drop("first")
 
 
+def running_totals(damage: DataFrame) -> DataFrame:
+    """Each attacker's total_damage, hits and the packed key of their first hit; also over a stream."""
+    return counted(damage).groupBy("attacker").agg(*_totals_aggs())
+
+
 def totals(damage: DataFrame) -> DataFrame:
     """Each attacker's all-time damage, hit count and first hit by (ts, seq)."""
-    return _unpack_first(counted(damage).groupBy("attacker").agg(*_totals_aggs())).select(
+    return unpack_first(running_totals(damage)).select(
         "attacker", "total_damage", "hits", "first_seen_ts", "first_seen_seq"
     )
 
@@ -78,7 +84,7 @@ def sliding_totals(
     held = panes.select(window("pane", length_s, slide_s, origin).alias("w"), "attacker", "total_damage", "hits", "first")
     agg = held.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "attacker").agg(
         F.sum("total_damage").alias("total_damage"), F.sum("hits").alias("hits"), F.min("first").alias("first"))
-    return _unpack_first(agg)
+    return unpack_first(agg)
 
 
 def ranked_boards(totals_by_window: DataFrame, n: int = TOP_N) -> DataFrame:

@@ -73,11 +73,9 @@ class MergedTable:
         return True
 
 
-def add_by_key(keys: list[str], sums: list[str], mins: list[str] = ()) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A ``combine`` that adds ``sums`` and keeps the smallest of ``mins`` per key."""
+def add_by_key(keys: list[str], sums: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A ``combine`` that adds ``sums`` per key."""
     def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        both = current.select(*keys, *sums, *mins).unionByName(batch.select(*keys, *sums, *mins))
-        return both.groupBy(*keys).agg(
-            *[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in mins]
-        )
+        both = current.select(*keys, *sums).unionByName(batch.select(*keys, *sums))
+        return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
     return combine

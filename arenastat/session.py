@@ -72,6 +72,19 @@ def write_table(df, path: str, partition_by: list[str] | None = None):
 
 
 @contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Run a block with one setting of the session changed, then restore it."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def shuffle_partitions(spark: SparkSession, n: int):
     """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
 
@@ -79,12 +92,7 @@ def shuffle_partitions(spark: SparkSession, n: int):
     checkpoint is created, so start such streams inside this block with a
     count sized to the state, not to the largest batch job.
     """
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return setting(spark, "spark.sql.shuffle.partitions", str(n))
 
 
 def _hadoop(spark: SparkSession, path: str):

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from arenastat.operators import damage as dmg
-from arenastat.plans.stored import MergedTable, add_by_key
+from arenastat.session import folder_names, publish_once, setting
 from arenastat.sources.feeds import KILL_SCHEMA, SCHEMAS
 
 
@@ -96,38 +96,43 @@ def dedup_kills(kill_stream: DataFrame) -> DataFrame:
 # --- running damage totals ---------------------------------------------------
 
 
-def damage_totals_table(spark, path: str) -> MergedTable:
-    """The stored all-time damage totals per attacker."""
-    return MergedTable(spark, path, add_by_key(["attacker"], ["total_damage", "hits"], ["first"]))
+_TOTALS = T.StructType().add("query", "string").add("attacker", "string").add("total_damage", "long").add(
+    "hits", "long").add("first", "decimal(38,0)")
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class TotalsUpsert:
-    """``foreachBatch`` handler merging each micro-batch's attacker totals into the stored table.
+def keep_damage_totals(hits: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Keep all-time damage totals per attacker in a stored table as hits arrive.
 
-    The merge id is the query's id, which its checkpoint holds, with the batch
-    id: a micro-batch replayed after a failure is not added twice, and a query
-    with a new checkpoint is not taken for a replay.
+    Spark's own aggregation holds the totals, in a state store on disk, so they
+    may outgrow memory. Each micro-batch adds the new totals of the attackers it
+    changed, and only those, as one folder that appears at once. A micro-batch
+    that runs again finds its folder and adds nothing.
     """
+    def add(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        publish_once(spark, {"totals": changed.select(F.lit(query).alias("query"), *_TOTALS.names[1:])},
+                     f"{table_dir}/{query}", f"batch-{batch_id}")
 
-    def __init__(self, table_path: str):
-        self.table_path = table_path
+    writer = dmg.running_totals(hits).writeStream.outputMode("update").foreachBatch(add).option(
+        "checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    with setting(hits.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+        return writer.start()
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        hits = dmg.counted(batch)
-        totals = hits.groupBy("attacker").agg(
-            F.sum("damage_amount").cast("long").alias("total_damage"),
-            F.count("*").alias("hits"),
-            F.min(F.struct("ts", "seq")).alias("first"),
-        )
-        damage_totals_table(batch.sparkSession, self.table_path).merge(totals, f"{query}-{batch_id}")
 
+def read_damage_totals(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The stored totals, one row per attacker; None before the first micro-batch.
 
-def read_damage_totals(spark, path: str) -> DataFrame | None:
-    current = damage_totals_table(spark, path).read()
-    if current is None:
+    Hits only ever add up, so the row with the most hits is an attacker's newest.
+    A query that was started on a fresh checkpoint counts from zero, so the
+    totals of different queries are added.
+    """
+    if not folder_names(spark, table_dir):
         return None
-    return current.select(
-        "attacker", F.col("total_damage").cast("long").alias("total_damage"), F.col("hits").cast("long").alias("hits"),
-        F.col("first.ts").alias("first_seen_ts"), F.col("first.seq").alias("first_seen_seq"),
-    )
+    rows = spark.read.schema(_TOTALS).parquet(f"{table_dir}/*/batch-*/totals")
+    newest = rows.groupBy("query", "attacker").agg(
+        F.max_by("total_damage", "hits").alias("total_damage"), F.max("hits").alias("hits"), F.min("first").alias("first"))
+    return dmg.unpack_first(newest.groupBy("attacker").agg(
+        F.sum("total_damage").alias("total_damage"), F.sum("hits").alias("hits"), F.min("first").alias("first")))

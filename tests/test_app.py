@@ -85,11 +85,30 @@ def test_totals_from_a_new_checkpoint_are_added(spark):
     spark.createDataFrame([(1, T0, "oak", "ash", 25, "slash")], DAMAGE_SCHEMA).write.parquet(f"{work}/damage")
     for checkpoint in ("a", "b", "b"):
         stream = feeds.stream(spark, "damage_feed", f"{work}/damage")
-        (stream.writeStream.foreachBatch(feed_streams.TotalsUpsert(f"{work}/table"))
-         .option("checkpointLocation", f"{work}/{checkpoint}").trigger(availableNow=True).start().awaitTermination())
+        feed_streams.keep_damage_totals(stream, f"{work}/table", f"{work}/{checkpoint}").awaitTermination()
     assert [r.total_damage for r in feed_streams.read_damage_totals(spark, f"{work}/table").collect()] == [50]
 
 
+def test_a_micro_batch_stores_only_the_attackers_it_changed(spark):
+    work = run_dir(spark, "totals-test")
+    assert feed_streams.read_damage_totals(spark, f"{work}/table") is None
+    later = T0 + timedelta(seconds=9)
+    landed = [
+        [(1, T0, "oak", "ash", 25, "slash"), (2, later, "elm", "ash", 7, "slash"), (3, None, "elm", "ash", 9, "slash")],
+        [(4, T0, "elm", "oak", -3, "slash"), (5, later, None, "oak", 1, "slash"), (6, T0, "fir", "oak", None, "slash")],
+    ]
+    for rows in landed:  # started anew for each, as after a stop
+        spark.createDataFrame(rows, DAMAGE_SCHEMA).write.mode("append").parquet(f"{work}/damage")
+        stream = feeds.stream(spark, "damage_feed", f"{work}/damage")
+        feed_streams.keep_damage_totals(stream, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    stored = {n: spark.read.parquet(f"{work}/table/*/batch-{n}/totals").select("attacker", "total_damage").collect() for n in (0, 1)}
+    assert {n: {tuple(r) for r in rows} for n, rows in stored.items()} == {0: {("oak", 25), ("elm", 7)}, 1: {("elm", 4), (None, 1)}}
+    every = [row for rows in landed for row in rows]
+    batch = damage.totals(spark.createDataFrame(every, DAMAGE_SCHEMA))
+    got = feed_streams.read_damage_totals(spark, f"{work}/table")
+    assert got.columns == batch.columns and set(got.collect()) == set(batch.collect())
+
+
 def wait_for(check, running, seconds=150):
     """Poll until ``check`` holds while the queries run."""
     end = time.time() + seconds
