@@ -48,7 +48,7 @@ def chunked(
     last value. So bursts get narrow cells and outliers (such as 1970 stamps)
     cost one more cut. Only rows with the same key and value can't be parted.
 
-    Each cut reads the rows in crowded cells once. Its table has at most one row
+    Each cut reads the rows in crowded cells twice. Its table has at most one row
     per ``target_rows`` rows; it is stored, so Spark knows its size and
     broadcasts it only while it is small.
     """
@@ -68,9 +68,9 @@ def chunked(
             F.count("*").alias("_n"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
         ).where((F.col("_n") > limit) & (F.col("_high") > F.col("_low")))
         width = F.floor((F.col("_high") - F.col("_low")) / F.ceil(F.col("_n") / F.lit(target_rows))) + 1
-        cells = write_table(cells.select(*at, "_low", width.alias("_width")), f"{folder}/{cuts}")
         if cells.isEmpty():
             return (rows, F.col("_chunk")) if cuts or not keys else (df, None)
+        cells = write_table(cells.select(*at, "_low", width.alias("_width")), f"{folder}/{cuts}")
         crowded = crowded.join(cells, at).select(*keys, _cell(F.col("_value"), F.col("_low"), F.col("_width")).alias("_chunk"), "_value")
         rows = rows.join(cells, at, "left").select(
             *df.columns, F.coalesce(_cell(value, F.col("_low"), F.col("_width")), "_chunk").alias("_chunk"))
