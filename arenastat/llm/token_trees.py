@@ -1,9 +1,10 @@
 """Token counts that follow edits without encoding whole documents again.
 
-A text is cut into segments at spaces between two letters. The tokenizer always
-splits there, whatever the rest of the text says, so segments can be counted on
-their own. Over them stands a binary tree of sums: characters, to find the
-segments that an edit touches, and tokens, with the total at the root.
+A text is cut into segments where a run of letters, digits or signs ends. The
+tokenizer always splits there, whatever the rest of the text says, so segments
+can be counted on their own, in prose with or without spaces, tables and code.
+Over them stands a binary tree of sums: characters, to find the segments that an
+edit touches, and tokens, with the total at the root.
 
 An edit encodes the segments it touches, with a neighbour where it comes so
 close to a cut that the cut may no longer hold, and then updates the sums above.
@@ -11,11 +12,11 @@ close to a cut that the cut may no longer hold, and then updates the sums above.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from arenastat.llm.tokens import encode, encoder, tokenizer_dir
 
 SEGMENT_CHARS = 512
-_CUT = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
+# An apostrophe may belong to the letters after it, and a space to any run after it, so no cut follows these.
+_CUT = regex.compile(
+    r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=[^\s\p{L}\p{N}'\x1c-\x1f\x85])(?=[ \n\p{L}\p{N}])")
 TREE = "struct<chars:array<int>,tokens:array<int>>"
 
 
@@ -75,8 +78,8 @@ class TokenTree:
     def edit(self, text: str, start: int, stop: int, new: str, encoding: tiktoken.Encoding) -> str:
         """Replace ``text[start:stop]`` by ``new``, update the counts and return the new text.
 
-        A cut holds while the letter before it and the space and letter after it
-        do, so the leaves with the two characters on either side count as touched.
+        A cut holds while the characters before and after it do, so the leaves
+        with the two characters on either side count as touched.
         """
         first, begin = self._leaf(max(0, start - 1))
         last, end = self._leaf(min(len(text), stop + 2))

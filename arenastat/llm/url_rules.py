@@ -48,25 +48,42 @@ def site_rule(action: str, site: str) -> UrlRule:
     return UrlRule(site, action, rf"\A(?:[^/]*\.)?{re.escape(host)}{re.escape(slash + path)}", tuple(literals), 1000 + len(site))
 
 
-def label_rule(name: str, label: str) -> UrlRule:
-    """Block hosts with ``label`` as one of their labels."""
-    return UrlRule(name, "block", rf"\A(?:[^/]*\.)?{re.escape(label)}\.", tuple(re.findall(TOKEN, label)))
-
-
-# Hosts that serve gambling, drug sales or advertising instead of text.
+def host_rule(topic: str, word: str) -> UrlRule:
+    """Block hosts with ``word`` between dots or hyphens, unless it is the top-level domain."""
+    return UrlRule(f"{topic}: {word}", "block", rf"\A(?:[^/]*[.-])?{re.escape(word)}[.-]", tuple(re.findall(TOKEN, word)))
+
+
+def page_rule(topic: str, part: str) -> UrlRule:
+    """Block pages with ``part`` as a whole folder or file name of their path, in any case, with or without an ending."""
+    return UrlRule(f"{topic}: /{part}", "block", rf"(?i)\A[^/]*/(?:.*/)?{re.escape(part)}(?:\.[a-z]+)?(?:/|\Z)",
+                   tuple(re.findall(TOKEN, part)))
+
+
+# Words in the names of hosts that serve no text worth keeping, by topic.
+HOST_WORDS = {
+    "gambling": ("casino", "casinos", "poker", "jackpot", "slots", "free-bets", "sportsbook", "roulette"),
+    "drug sales": ("pills", "viagra", "cialis", "online-pharmacy", "steroids"),
+    "adult": ("porn", "xxx", "escorts", "sexcam", "adult"),
+    "link farm": ("spam-farm", "link-farm", "buy-backlinks", "seo-links"),
+    "advertising": ("ads", "adserver", "doubleclick", "popunder", "clicktracker"),
+    "loans": ("payday-loan", "payday-loans", "fast-cash"),
+}
+# Parts of a path that lead to forms and lists instead of text.
+PAGE_PARTS = {
+    "account": ("login", "signin", "signup", "register", "logout", "wp-login", "wp-admin", "reset-password"),
+    "shop": ("cart", "checkout", "basket", "wishlist", "add-to-cart"),
+    "machine": ("cgi-bin", "xmlrpc", "wp-json", "sitemap", "robots"),
+}
 SPAM_RULES = (
-    label_rule("gambling: casino-win", "casino-win"),
-    label_rule("gambling: free-bets", "free-bets"),
-    label_rule("drug sales: cheap-pills", "cheap-pills"),
-    label_rule("advertising: ads-track", "ads-track"),
-    label_rule("advertising: doubleclick", "doubleclick"),
-    label_rule("advertising: adserver", "adserver"),
+    *[host_rule(topic, word) for topic, words in HOST_WORDS.items() for word in words],
+    *[page_rule(topic, part) for topic, parts in PAGE_PARTS.items() for part in parts],
 )
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host and path. The host follows the first ``://``, with A-Z in lower case; without one both are empty."""
-    rest = F.when(F.instr(url, "://") > 0, F.expr("substring(_url, instr(_url, '://') + 3)")).otherwise("")
+    at = F.instr(url, "://")
+    rest = F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
     host = F.regexp_extract(F.coalesce(rest, F.lit("")), r"(?s)\A([^/?#]*)", 1)
     path = F.regexp_extract(F.coalesce(rest, F.lit("")), r"(?s)\A[^/?#]*([^?#]*)", 1)
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

@@ -236,6 +236,16 @@ def test_random_edits_keep_the_tree_right():
     assert tree.encoded < 60 * whole
 
 
+@pytest.mark.parametrize("unit", ["模型读取每份文件，然后给出结果。", "x = f(a[i], 12) + 3\n", "3.14,2.71;", "it's '90s\t--\n\n"])
+def test_an_edit_encodes_little_of_a_long_text(unit):
+    encoding, text = encoder(tokenizer_dir()), unit * 2000
+    tree = token_trees.TokenTree.build(text, encoding)
+    for at in (0, 5000, len(text) - 2):
+        text = tree.edit(text, at, at + 2, "' 改1", encoding)
+        assert tree.total == len(encode(encoding, text))
+    assert tree.encoded < len(unit) * 2000 + 3 * 1100
+
+
 def test_nearest_equals_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(700, 6))
@@ -273,6 +283,10 @@ def test_urls_get_the_longest_site_rule(spark):
         "https://m.x.net/es/1#top": ("m.x.net", "/es/1", "net/es/", "block"),
         "https://x.net": ("x.net", "", None, "allow"),
         "https://free-bets.x.org/a": ("free-bets.x.org", "/a", "gambling: free-bets", "block"),
+        "https://my-casino.org/": ("my-casino.org", "/", "gambling: casino", "block"),
+        "https://casinova.org/poker/": ("casinova.org", "/poker/", None, "allow"),
+        "https://x.org/shop/Cart.php?id=1": ("x.org", "/shop/Cart.php", "shop: /cart", "block"),
+        "https://x.org/cartoons/carts": ("x.org", "/cartoons/carts", None, "allow"),
         "https://myexample.com": ("myexample.com", "", None, "allow"),
         "no scheme": ("", "", None, "allow"), None: ("", "", None, "allow"), "": ("", "", None, "allow"),
     }
@@ -281,6 +295,22 @@ def test_urls_get_the_longest_site_rule(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got} == urls
 
 
+def test_the_index_finds_what_running_every_rule_finds(spark, sf001):
+    words = ("en", "fr", "blog", "www", "m", "example", "org", "net", "html", "pills")
+    numbered = [url_rules.UrlRule(f"page {n}", "block", rf"/{n}(?:\D|\Z)", (str(n),), n % 7) for n in range(1000)]
+    paired = [url_rules.UrlRule(f"{a} {b}", "allow", rf"(?i)\b{a}\b.*\b{b}\b", (a, b), 3) for a in words for b in words]
+    rules = (*SITES, *url_rules.SPAM_RULES, *numbered, *paired, url_rules.UrlRule("long", "block", r"[a-z]{9}", (), 5))
+    pages = spark.read.parquet(f"{sf001}/pages.parquet")
+    table = pages.select("url").union(pages.select(F.upper("url"))).union(spark.createDataFrame([(None,), ("",), ("a://",)], "url string"))
+    judged = url_rules.judge_urls(table, rules).collect()
+    assert len(judged) == table.count()
+    for r in judged:
+        found = [rule for rule in rules if rule.compiled.search(r.host + r.path)]
+        best = max(found, key=lambda rule: rule.weight, default=None)  # the first of equal ones
+        assert (r.rule, r.verdict) == ((best.name, best.action) if best else (None, "allow")), r.url
+    assert url_rules.judge_urls(table.limit(0), rules).count() == 0
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, sf001):
     return spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
