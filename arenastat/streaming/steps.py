@@ -35,6 +35,19 @@ class Steps:
                  close: Callable[[Tables], Tables] | None = None):
         self.folder, self.schemas, self.advance, self.close = folder, state, advance, close
         self.written: list[str] = []
+        self.kept: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df``, computed once for all tables of the current step."""
+        self.kept.append(df.persist())
+        return self.kept[-1]
+
+    def _publish(self, spark: SparkSession, tables: Callable[[], Tables], name: str) -> None:
+        try:
+            publish_once(spark, tables(), self.folder, name)
+        finally:
+            while self.kept:
+                self.kept.pop().unpersist()
 
     def _state(self, spark: SparkSession, step: str | None) -> Tables:
         if step is None:
@@ -50,11 +63,7 @@ class Steps:
         before = next((s for s in (f"step-{batch_id - 1}-closed", f"step-{batch_id - 1}") if s in done), None)
         if before is None and batch_id > 0:
             raise RuntimeError(f"{self.folder} lacks the state before micro-batch {batch_id}")
-        batch = batch.persist()
-        try:
-            publish_once(spark, self.advance(batch, self._state(spark, before)), self.folder, name)
-        finally:
-            batch.unpersist()
+        self._publish(spark, lambda: self.advance(self.keep(batch), self._state(spark, before)), name)
         # Only the newest micro-batch can be replayed, and it needs the step before it alone.
         for old in self.written[:-1]:
             for table in self.schemas:
@@ -67,7 +76,7 @@ class Steps:
         if numbers:
             last = f"step-{max(numbers)}"
             if f"{last}-closed" not in folder_names(spark, self.folder):
-                publish_once(spark, self.close(self._state(spark, last)), self.folder, f"{last}-closed")
+                self._publish(spark, lambda: self.close(self._state(spark, last)), f"{last}-closed")
 
     def start(self, stream: DataFrame, name: str, available_now: bool = True) -> StreamingQuery:
         """Start the query. Its checkpoint lies beside the steps, whose numbers it counts."""

@@ -80,6 +80,21 @@ def test_a_player_with_most_rows_is_split_without_changing_results(spark):
         assert rounded(got.collect()) == rounded(batch_job(feed).select(got.columns).collect())
 
 
+def test_open_paths_are_held_as_their_length_and_the_last_five_seconds(spark):
+    folder = run_dir(spark, "path-test")
+    ticks = [(i, T0 + timedelta(seconds=i / 2), "oak", float(i * i % 11), 0.0) for i in range(36)]
+    late_in_time = (36, T0 + timedelta(seconds=13.2), "oak", 50.0, 0.0)  # out of order, within the wait
+    after = (37, T0 + timedelta(seconds=26), "oak", 0.0, 0.0)
+    held = []
+    for number, rows in enumerate([ticks[:20], ticks[20:], [late_in_time], [after]]):
+        windows.paths(folder)(spark.createDataFrame(rows, MOVEMENT_SCHEMA), number)
+        held.append(spark.read.parquet(f"{folder}/step-{number}/open").orderBy("ts").collect())
+    assert [len(rows) for rows in held] == [1 + 11, 1 + 11, 1 + 12, 1]
+    assert all(rows[0].travelled > 0 and all(r.travelled is None for r in rows[1:]) for rows in held[:3])
+    want = movement.tumbling(spark.createDataFrame([*ticks, late_in_time], MOVEMENT_SCHEMA)).collect()
+    assert steps.published(spark, folder, windows.PATHS).select(list(want[0].asDict())).collect() == want
+
+
 def test_totals_from_a_new_checkpoint_are_added(spark):
     work = run_dir(spark, "totals-test")
     spark.createDataFrame([(1, T0, "oak", "ash", 25, "slash")], DAMAGE_SCHEMA).write.parquet(f"{work}/damage")
