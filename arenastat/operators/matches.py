@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from arenastat.functions.stats import euclid, first_key, kda_ratio
 from arenastat.operators.damage import counted
 from arenastat.operators.kills import fanout
+from arenastat.operators.scan import DEFAULT_TARGET_ROWS, chunked, prefix_scan
+from arenastat.session import run_dir, write_table
 
+CLIP_S = 20
+MAX_CLIPS = 3
 RECAP_S = 10
 POSITION_S = 5
 CLOSE_UNITS = 50
@@ -126,3 +130,48 @@ def teaming_pairs(movement: DataFrame, movement_matches: DataFrame, damage: Data
         "match_id", F.least("attacker", "target").alias("player_a"), F.greatest("attacker", "target").alias("player_b")
     ).agg(F.sum("damage_amount").cast("long").alias("damage_between"))
     return shared.join(hits, pair, "left").fillna(0, ["damage_between"])
+
+
+def highlights(kills: DataFrame, kill_matches: DataFrame, most: int = MAX_CLIPS, clip_s: int = CLIP_S,
+               target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Per match, the one to ``most`` clips of ``clip_s`` seconds that don't overlap and together show the most kills.
+
+    Clips start with a kill; re-delivered reports are one kill. Among equally
+    good reels the one with the fewest clips wins, then the earliest ones.
+
+    The match is scanned backwards: the best reel that starts with a clip is
+    that clip and the best shorter reel from its end on.
+    """
+    told = in_match(kills.where("ts is not null"), kill_matches)
+    moments = told.select("match_id", "ts", "killer", "victim", "assistants").distinct().groupBy(
+        "match_id", (-F.unix_micros("ts")).alias("back")).agg(F.count("*").alias("n"))
+    moments = write_table(moments, run_dir(kills.sparkSession, "highlights"))
+    moments, chunk = chunked(moments, ["match_id"], F.col("back"), target_rows)
+
+    def after_clip(rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add the largest ``value`` of the clips that start when this one ends, or later."""
+        both = rows.withColumn("asks", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+            "at", F.col("back") - F.when(F.col("asks"), clip_s * 1_000_000).otherwise(0))
+        both, split = (both, None) if chunk is None else chunked(both, ["match_id"], F.col("at"), target_rows)
+        found = prefix_scan(both, ["match_id"], ["at", "asks"], split, [(name, F.when(~F.col("asks"), F.col(value)), "max")])
+        return found.where("asks").select(*rows.columns, name)
+
+    since = prefix_scan(moments, ["match_id"], ["back"], chunk, [("since", F.col("n"), "sum")])
+    clips = after_clip(since.select("match_id", "back", "since"), "since", "later").select(
+        "match_id", "back", (F.col("since") - F.coalesce("later", F.lit(0))).alias("kills"))
+
+    def reel(total: Column, fewer: Column, parts: Column) -> Column:
+        # Times run backwards and clips count down, so the largest reel is the best.
+        return F.struct(total.alias("total"), fewer.alias("fewer"), parts.alias("parts"))
+
+    own = F.array(F.struct("back", "kills"))
+    reels = clips.withColumn("reel", reel(F.col("kills"), F.lit(-1), own))
+    for _ in range(most - 1):
+        longer = reel(F.col("kills") + F.col("rest.total"), F.col("rest.fewer") - 1, F.concat(own, "rest.parts"))
+        reels = after_clip(reels, "reel", "rest").withColumn(
+            "reel", F.when(F.col("rest").isNull(), F.col("reel")).otherwise(longer)).drop("rest")
+    best = reels.groupBy("match_id").agg(F.max("reel").alias("reel"))
+    start = -F.col("part.back")
+    return best.select("match_id", F.posexplode("reel.parts").alias("i", "part")).select(
+        "match_id", (F.col("i") + 1).alias("clip"), F.timestamp_micros(start).alias("clip_start"),
+        F.timestamp_micros(start + clip_s * 1_000_000).alias("clip_end"), F.col("part.kills").alias("kills"))

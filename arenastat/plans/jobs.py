@@ -400,3 +400,7 @@ def teaming_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.teaming_pairs(
         feeds.movement(spark, tables_dir), feeds.read_table(spark, tables_dir, "movement_matches"),
         feeds.damage(spark, tables_dir), feeds.read_table(spark, tables_dir, "damage_matches"))
+
+
+def match_highlights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mt.highlights(feeds.kills(spark, tables_dir), feeds.read_table(spark, tables_dir, "kill_matches"))
