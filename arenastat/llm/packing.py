@@ -9,59 +9,76 @@ squared fill are made, so the gaps gather in few sequences until those are empty
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from arenastat.llm.tokens import encode, encoder, tokenizer_dir
-from arenastat.session import run_dir, write_table
+from arenastat.session import run_dir, setting, write_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-# Pieces packed together. Each such group leaves about one sequence underfull.
+# Pieces packed together, and the tokens that a task holds for it. Each such group leaves about one sequence underfull.
 GROUP_PIECES = 1 << 14
+GROUP_TOKENS = 1 << 23
+# Rows that pass between Spark and Python at once.
+BATCH_ROWS = 1000
 # A partition keeps a sequence that wastes at most this fraction of its tokens.
 WASTE = 256
 PASSES = 4
 # Larger partners tried for a two-for-one exchange.
 _PAIRS = 12
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-def cut_into_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = SEQUENCE_TOKENS,
-                    folder: str | None = None, end_id: int = END_ID) -> DataFrame:
-    """One row per piece: id, ``piece``, ``start``, ``length`` and ``ids`` (unsigned 32-bit, little-endian).
 
-    A document is its token ids and then ``end_id``; a null text is empty. Only
-    a document longer than ``length`` is cut, into pieces of ``length`` after a
-    first one that may be shorter.
-    """
-    folder = tokenizer_dir(folder)
+def _piece_schema(id_col: str) -> StructType:
+    types = {id_col: LongType(), "piece": IntegerType(), "start": LongType(), "length": LongType(), "ids": BinaryType()}
+    return StructType([StructField(name, kind) for name, kind in types.items()])
+
+
+def _cut(folder: str, length: int, end_id: int, names: list[str]) -> Step:
+    """Batches of ids and texts to batches of pieces. Equal texts in a row, such as copies, are encoded once."""
+    types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoder(folder)
+        encoding, last, ids = encoder(folder), None, None
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), BATCH_ROWS):
+                part = batch.slice(at, BATCH_ROWS)
                 rows: tuple[list, ...] = ([], [], [], [], [])
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.array([*encode(encoding, text or ""), end_id], "<u4")
+                    if ids is None or text != last:
+                        last, ids = text, np.array([*encode(encoding, text or ""), end_id], "<u4")
                     first = len(ids) % length or length
                     edges = [0, *range(min(first, len(ids)), len(ids) + 1, length)]
                     for piece, (start, stop) in enumerate(zip(edges, edges[1:])):
                         for column, value in zip(rows, (doc, piece, start, stop - start, ids[start:stop].tobytes())):
                             column.append(value)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(rows, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                    names=["id", "piece", "start", "length", "ids"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, types)], names=names)
+
+    return run
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
+
+
+def cut_into_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = SEQUENCE_TOKENS,
+                    folder: str | None = None, end_id: int = END_ID) -> DataFrame:
+    """One row per piece: id, ``piece``, ``start``, ``length`` and ``ids`` (unsigned 32-bit, little-endian).
 
-    pieces = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
-        run, "id long, piece int, start long, length long, ids binary")
-    return pieces.withColumnRenamed("id", id_col)
+    A document is its token ids and then ``end_id``; a null text is empty. Only
+    a document longer than ``length`` is cut, into pieces of ``length`` after a
+    first one that may be shorter.
+    """
+    schema = _piece_schema(id_col)
+    return _texts(docs, id_col, text_col).mapInArrow(_cut(tokenizer_dir(folder), length, end_id, schema.names), schema)
 
 
 class _Pool:
@@ -197,13 +214,11 @@ def pack(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def _place(pieces: DataFrame, capacity: int, first_id: int, waste: int | None) -> DataFrame:
-    """``pieces`` packed within their partitions, about ``GROUP_PIECES`` at a time.
+def _place(names: list[str], capacity: int, first_id: int, waste: int | None) -> Step:
+    """Batches of pieces to the same with their places, packed about ``GROUP_PIECES`` or ``GROUP_TOKENS`` at a time.
 
     Sequences that waste more than ``waste`` tokens are dissolved: their pieces get no place.
     """
-    names = [*pieces.columns, "sequence_id", "offset"]
-
     def placed(held: list[pa.RecordBatch], first: int) -> Iterator[pa.RecordBatch]:
         sizes = np.concatenate([batch.column("length").to_numpy() for batch in held])
         sequence, offset = np.full(len(sizes), -1), np.zeros(len(sizes), np.int64)
@@ -219,17 +234,32 @@ def _place(pieces: DataFrame, capacity: int, first_id: int, waste: int | None) -
             at += len(batch)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, held, rows = first_id + (TaskContext.get().partitionId() << 32), [], 0
+        first, held, rows, tokens = first_id + (TaskContext.get().partitionId() << 32), [], 0, 0
         for batch in batches:
             held.append(batch)
             rows += len(batch)
-            if rows >= GROUP_PIECES:
+            tokens += int(batch.column("length").to_numpy().sum())
+            if rows >= GROUP_PIECES or tokens >= GROUP_TOKENS:
                 yield from placed(held, first)
-                first, held, rows = first + rows, [], 0
+                first, held, rows, tokens = first + rows, [], 0, 0
         if rows:
             yield from placed(held, first)
 
-    return pieces.mapInArrow(run, StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())]))
+    return run
+
+
+def _pack(rows: DataFrame, schema: StructType, capacity: int, before: Step = iter) -> DataFrame:
+    """Pack the pieces that ``before`` makes of the batches of ``rows``; ``schema`` is that of the pieces."""
+    spark = rows.sparkSession
+    full = StructType([*schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    place = _place(full.names, capacity, 0, capacity // WASTE)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS)):  # texts and ids are large
+        first = write_table(rows.mapInArrow(lambda batches: place(before(batches)), full), run_dir(spark, "packing"))
+    left = first.where("sequence_id is null").drop("sequence_id", "offset")
+    pieces, tokens = left.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    groups = max(1, -(-pieces // GROUP_PIECES), -(-tokens // GROUP_TOKENS))
+    again = left.repartition(groups).mapInArrow(_place(full.names, capacity, 1 << 62, None), full)
+    return first.where("sequence_id is not null").unionByName(again)
 
 
 def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -244,8 +274,17 @@ def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFr
     other partitions. So few token ids are shuffled, and however many
     partitions there are, about one sequence in ``GROUP_PIECES`` pieces is underfull.
     """
-    folder = run_dir(pieces.sparkSession, "packing")
-    first = write_table(_place(pieces.drop("sequence_id", "offset"), capacity, 0, capacity // WASTE), folder)
-    left = first.where("sequence_id is null").drop("sequence_id", "offset")
-    groups = -(-left.count() // GROUP_PIECES)
-    return first.where("sequence_id is not null").unionByName(_place(left.repartition(max(1, groups)), capacity, 1 << 62, None))
+    pieces = pieces.drop("sequence_id", "offset")
+    return _pack(pieces, pieces.schema, capacity)
+
+
+def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = SEQUENCE_TOKENS,
+                   folder: str | None = None, end_id: int = END_ID) -> DataFrame:
+    """What ``pack_sequences`` gives for the pieces of ``cut_into_pieces``, with their token ids.
+
+    Documents are cut and packed by the same Python worker, so a task needs one
+    instead of two, and token ids pass from Python to Spark once.
+    """
+    schema = _piece_schema(id_col)
+    cut = _cut(tokenizer_dir(folder), length, end_id, schema.names)
+    return _pack(_texts(docs, id_col, text_col), schema, length, cut)

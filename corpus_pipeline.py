@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arenastat.llm.mixing import mix_sources, repeat_copies
 from arenastat.llm.near_duplicates import near_duplicates
-from arenastat.llm.packing import cut_into_pieces, pack_sequences
+from arenastat.llm.packing import pack_documents
 from arenastat.llm.quality_rules import WEB_POLICY, ledger, passes
 from arenastat.llm.queries import read, weigh_in_turn
 from arenastat.llm.site_quality import fit_text_model, score_quality
@@ -47,7 +47,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of 2048."""
-    return pack_sequences(cut_into_pieces(docs))
+    return pack_documents(docs)
 
 
 STAGES = [
