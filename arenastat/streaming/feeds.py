@@ -8,14 +8,10 @@ neither skips nor repeats a file.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from arenastat.operators import damage as dmg
 from arenastat.session import folder_names, publish_once, setting
@@ -57,40 +53,49 @@ def stamped(spark: SparkSession, name: str, folder: str) -> DataFrame:
 
 # --- de-duplication ----------------------------------------------------------
 
-_KILL_OUT = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("ts_us", T.LongType()),
-    T.StructField("killer", T.StringType()),
-    T.StructField("victim", T.StringType()),
-    T.StructField("assistants", T.ArrayType(T.StringType())),
-])
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
+def _add_batches(changes: DataFrame, table_dir: str, table: str, checkpoint_dir: str, name: str | None,
+                 available_now: bool) -> StreamingQuery:
+    """Store the rows that each micro-batch of an aggregation changed as one folder, which appears at once.
+
+    The state lies in a store on disk, so it may outgrow memory. A micro-batch
+    that runs again finds its folder and adds nothing.
+    """
+    def add(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        publish_once(spark, {table: changed.withColumn("query", F.lit(query))}, f"{table_dir}/{query}", f"batch-{batch_id}")
 
-def _first_arrival(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    rows = pd.concat(list(chunks), ignore_index=True)
-    first = rows.loc[[rows["seq"].idxmin()]]
-    state.update((True,))
-    yield first[[f.name for f in _KILL_OUT.fields]]
+    writer = changes.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", checkpoint_dir)
+    writer = writer.queryName(name) if name else writer
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    with setting(changes.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+        return writer.start()
 
 
-def dedup_kills(kill_stream: DataFrame) -> DataFrame:
-    """Pass each kill report on once, at its first arrival (smallest seq).
+def dedup_kills(kill_stream: DataFrame, table_dir: str, checkpoint_dir: str, name: str = "dedup",
+                available_now: bool = True) -> StreamingQuery:
+    """Pass each kill report on to a stored table once, at its first arrival (smallest seq).
 
-    Reports are keyed by their content (ts, killer, victim, assistants); the
-    state remembers every key seen, so a re-delivery in a later micro-batch is
-    dropped too. Keys with a null ts or names group like any other value.
+    Reports are equal if their content is (ts, killer, victim, assistants; nulls
+    equal nulls). Spark's own aggregation remembers every report seen. All rows
+    of a micro-batch share its start time, which the checkpoint records, so a
+    report is new if that is both the first and the last time it came.
     """
-    keyed = kill_stream.select("seq", F.unix_micros("ts").alias("ts_us"), "killer", "victim", "assistants")
-    firsts = keyed.groupBy("ts_us", "killer", "victim", "assistants").applyInPandasWithState(
-        _first_arrival, _KILL_OUT, _SEEN, "append", GroupStateTimeout.NoTimeout
-    )
-    return firsts.select(
-        "seq", F.timestamp_micros("ts_us").alias("ts"), "killer", "victim",
-        F.col("assistants").cast(KILL_SCHEMA["assistants"].dataType).alias("assistants"),
-    )
+    now = F.unix_micros(F.current_timestamp())
+    seen = kill_stream.withColumn("came", now).groupBy("ts", "killer", "victim", "assistants").agg(
+        F.min("seq").alias("seq"), F.min("came").alias("first"), F.max("came").alias("last"))
+    new = seen.where((F.col("first") == now) & (F.col("last") == now)).select(KILL_SCHEMA.names)
+    return _add_batches(new, table_dir, "reports", checkpoint_dir, name, available_now)
+
+
+def read_kills(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The reports that ``dedup_kills`` has passed on."""
+    if not folder_names(spark, table_dir):
+        return spark.createDataFrame([], KILL_SCHEMA)
+    return spark.read.schema(KILL_SCHEMA).parquet(f"{table_dir}/*/batch-*/reports")
 
 
 # --- running damage totals ---------------------------------------------------
@@ -98,28 +103,15 @@ def dedup_kills(kill_stream: DataFrame) -> DataFrame:
 
 _TOTALS = T.StructType().add("query", "string").add("attacker", "string").add("total_damage", "long").add(
     "hits", "long").add("first", "decimal(38,0)")
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def keep_damage_totals(hits: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Keep all-time damage totals per attacker in a stored table as hits arrive.
 
-    Spark's own aggregation holds the totals, in a state store on disk, so they
-    may outgrow memory. Each micro-batch adds the new totals of the attackers it
-    changed, and only those, as one folder that appears at once. A micro-batch
-    that runs again finds its folder and adds nothing.
+    Spark's own aggregation holds the totals. Each micro-batch adds the new
+    totals of the attackers it changed, and only those.
     """
-    def add(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        publish_once(spark, {"totals": changed.select(F.lit(query).alias("query"), *_TOTALS.names[1:])},
-                     f"{table_dir}/{query}", f"batch-{batch_id}")
-
-    writer = dmg.running_totals(hits).writeStream.outputMode("update").foreachBatch(add).option(
-        "checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    with setting(hits.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
-        return writer.start()
+    return _add_batches(dmg.running_totals(hits), table_dir, "totals", checkpoint_dir, None, available_now)
 
 
 def read_damage_totals(spark: SparkSession, table_dir: str) -> DataFrame | None:
