@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from arenastat.operators import learned
 from arenastat.plans import jobs
@@ -106,6 +107,12 @@ def test_hotspots_are_a_fixed_point(spark, sf001):
         assert mine[:, 1].mean() == pytest.approx(r.cy, rel=1e-6)
 
 
+def test_hotspot_tasks_take_a_bounded_number_of_points(spark):
+    points = spark.range(0, 10_000, 1, 2).selectExpr("double(id) AS x", "double(id % 7) AS y")
+    parts = learned._in_small_parts(points, 1000).groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert sum(r["count"] for r in parts) == 10_000 and max(r["count"] for r in parts) <= 1000
+
+
 def _auc(flagged, cleared):
     wins = sum((f > c) + 0.5 * (f == c) for f in flagged for c in cleared)
     return wins / (len(flagged) * len(cleared))
