@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from arenastat.llm.text import n_words
 UNIT = 1 << 32
 # Documents of a source are dealt to this many stretches within each band of similar sizes.
 STRETCHES = 64
+_RATES = pa.schema({
+    "_at": pa.int32(), "_source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "_rate": pa.int64()})
 
 
 def share_out(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
@@ -72,9 +75,10 @@ def mix_sources(
     found = sorted(((r[0], r[1]) for r in found), key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [n for _, n in found]
     targets = share_out(sizes, weigh([s for s, _ in found]), share * sum(sizes), most)
-    rates = spark.createDataFrame(
-        [(i, s, n, t, round(t / n * UNIT) if n else 0) for i, ((s, n), t) in enumerate(zip(found, targets))],
-        "_at int, _source string, source_size long, target double, _rate long")
+    # A plain list would pass through Python workers, which then stay and hold memory.
+    rates = spark.createDataFrame(pa.Table.from_pylist(
+        [{"_at": i, "_source": s, "source_size": n, "target": t, "_rate": round(t / n * UNIT) if n else 0}
+         for i, ((s, n), t) in enumerate(zip(found, targets))], _RATES))
     rated = docs.join(F.broadcast(rates), F.col(source_col).eqNullSafe(F.col("_source"))).withColumns({
         "_hash": F.xxhash64(F.lit(seed), F.col(id_col)),
         "_band": F.floor(4 * F.log2(F.col("size") + 1)).cast("int"),

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from arenastat.llm.bitmaps import marked, marks
 from arenastat.llm.components import connected_components
 from arenastat.llm.shingles import mix, shingle_sets
-from arenastat.session import run_dir, write_table
+from arenastat.session import run_dir, text_batches, write_table
 
 # Two documents link when 100 * shared >= THRESHOLD * union.
 THRESHOLD = 80
@@ -51,10 +51,10 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several texts of one stretch share, with their counts."""
 
     def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(sets), return_counts=True)
-        many = counts > 1
-        return pa.RecordBatch.from_arrays(
-            [pa.array(values[many].view(np.int64)), pa.array(counts[many])], names=["shingle", "n"])
+        every = np.concatenate(sets)
+        every.sort()
+        values, again = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(again + 1)], names=["shingle", "n"])
 
     held, size = [], 0
     for batch in batches:
@@ -223,10 +223,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     folder = run_dir(spark, "near-duplicates")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    frequent = spark.sparkContext.broadcast(_frequent(docs, "text"))
-    found = write_table(
-        docs.mapInArrow(_describe(threshold, frequent), "id long, n long, sig1 long, sig2 long, index array<long>"),
-        f"{folder}/described")
+    with text_batches(spark):
+        frequent = spark.sparkContext.broadcast(_frequent(docs, "text"))
+        found = write_table(
+            docs.mapInArrow(_describe(threshold, frequent), "id long, n long, sig1 long, sig2 long, index array<long>"),
+            f"{folder}/described")
     signature = ["n", "sig1", "sig2"]
     real = found.where("n > 0 and id is not null")
 
@@ -259,9 +260,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "id", "n", "copies", "text", "groups", "part", F.col("home.group").alias("group"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("home.parts") - 1)).alias("other"))
     cells = cells.withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")}).drop("other")
-    linked = write_table(
-        cells.groupBy("group", "i", "j").applyInArrow(_multiply(threshold), "id long, root long, links long"),
-        f"{folder}/linked")
+    with text_batches(spark):
+        linked = write_table(
+            cells.groupBy("group", "i", "j").applyInArrow(_multiply(threshold), "id long, root long, links long"),
+            f"{folder}/linked")
 
     roots = connected_components(linked.select("id", "root"))
     counts = linked.groupBy("id").agg(F.sum("links").alias("links"))

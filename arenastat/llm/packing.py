@@ -19,15 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from arenastat.llm.tokens import encode, encoder, tokenizer_dir
-from arenastat.session import run_dir, setting, write_table
+from arenastat.session import TEXT_ROWS, run_dir, text_batches, write_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 # Pieces packed together, and the tokens that a task holds for it. Each such group leaves about one sequence underfull.
 GROUP_PIECES = 1 << 14
 GROUP_TOKENS = 1 << 23
-# Rows that pass between Spark and Python at once.
-BATCH_ROWS = 1000
 # A partition keeps a sequence that wastes at most this fraction of its tokens.
 WASTE = 256
 PASSES = 4
@@ -42,15 +40,22 @@ def _piece_schema(id_col: str) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
+def _binary(parts: list[np.ndarray]) -> pa.Array:
+    """The bytes of each array, in one buffer of just their size."""
+    ends = np.cumsum([0, *(part.nbytes for part in parts)])
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(parts))]
+    return pa.Array.from_buffers(pa.large_binary(), len(parts), buffers).cast(pa.binary())
+
+
 def _cut(folder: str, length: int, end_id: int, names: list[str]) -> Step:
     """Batches of ids and texts to batches of pieces. Equal texts in a row, such as copies, are encoded once."""
-    types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+    types = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, last, ids = encoder(folder), None, None
         for batch in batches:
-            for at in range(0, len(batch), BATCH_ROWS):
-                part = batch.slice(at, BATCH_ROWS)
+            for at in range(0, len(batch), TEXT_ROWS):
+                part = batch.slice(at, TEXT_ROWS)
                 rows: tuple[list, ...] = ([], [], [], [], [])
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     if ids is None or text != last:
@@ -58,9 +63,9 @@ def _cut(folder: str, length: int, end_id: int, names: list[str]) -> Step:
                     first = len(ids) % length or length
                     edges = [0, *range(min(first, len(ids)), len(ids) + 1, length)]
                     for piece, (start, stop) in enumerate(zip(edges, edges[1:])):
-                        for column, value in zip(rows, (doc, piece, start, stop - start, ids[start:stop].tobytes())):
+                        for column, value in zip(rows, (doc, piece, start, stop - start, ids[start:stop])):
                             column.append(value)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, types)], names=names)
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(rows, types)), _binary(rows[-1])], names=names)
 
     return run
 
@@ -253,7 +258,7 @@ def _pack(rows: DataFrame, schema: StructType, capacity: int, before: Step = ite
     spark = rows.sparkSession
     full = StructType([*schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     place = _place(full.names, capacity, 0, capacity // WASTE)
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS)):  # texts and ids are large
+    with text_batches(spark):
         first = write_table(rows.mapInArrow(lambda batches: place(before(batches)), full), run_dir(spark, "packing"))
     left = first.where("sequence_id is null").drop("sequence_id", "offset")
     pieces, tokens = left.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()

@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORDS_PER_SHINGLE = 5
-# Texts hashed together. A longer single text forms a block of its own.
-BLOCK_BYTES = 1 << 21
+# Texts hashed together, which takes about 50 times this much memory. A longer single text forms a block of its own.
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
@@ -48,7 +48,7 @@ def hash_words(low: np.ndarray, ends: np.ndarray, gap: np.ndarray) -> tuple[np.n
 
     Texts end at ``ends``; ``gap`` marks the bytes that belong to no word.
     """
-    up, down = _powers(1 << max(21, int(len(low) + 1).bit_length()))
+    up, down = _powers(max(BLOCK_BYTES, 1 << len(low).bit_length()))
     sums = np.zeros(len(low) + 1, np.uint64)
     np.cumsum((low.astype(np.uint64) + np.uint64(1)) * up[: len(low)], out=sums[1:])
     # A word starts where a text starts or a gap precedes it.
