distance_tumbling_stream: place the points of a micro-batch once

Symptom: every micro-batch of the distance stream sorted out its points several times, for the closed paths, the points that stay open, the clocks and the timers.
Evidence: over 0.10 GB it shuffled 380 MB, 3.8 times its input, and took 495 CPU seconds a GB; the stage list shows the same join by player run twice a step and the clocks summed up five times.
Fix: points that are still held go through the scan of their player's clock with the new ones, so they come out together; the join with the clocks is kept for all tables of the step, and one aggregation gives clocks and latest times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1072 -> 955 s, shuffle 3.61 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 25.88 -> 14.89 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 371 -> 405 MB; at 6 GB of input CPU 4622 -> 3937 s, shuffle 21.67 -> 16.50 GB, spill 13.42 -> 13.20 GB, read 160.81 -> 90.20 GB, longest task 29 -> 40 s, peak JVM execution memory of a task 709 -> 747 MB; with hot keys, at 1 GB of input CPU 1112 -> 1063 s, shuffle 3.33 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 27.19 -> 15.28 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 338 -> 404 MB.

@@ -57,7 +57,7 @@ def _windowed(folder: str, rows: T.StructType, keys: list[str], length_s: int, w
     wait, length = F.expr(f"interval {wait_s} seconds"), F.expr(f"interval {length_s} seconds")
 
     def settle(held: DataFrame, moved: DataFrame) -> Tables:
-        return emit(steps, steps.keep(held), moved) | {"clocks": moved.select(*keys, "ts", F.col("closes_to").alias("closed_to"))}
+        return emit(steps, held, moved) | {"clocks": moved.select(*keys, "ts", F.col("closes_to").alias("closed_to"))}
 
     def advance(batch: DataFrame, state: Tables) -> Tables:
         sent = [c for c in rows.names if c != "travelled"]
@@ -66,17 +66,25 @@ def _windowed(folder: str, rows: T.StructType, keys: list[str], length_s: int, w
         carried = state["clocks"].select(
             *[(F.lit(BEFORE_ALL) if c == "seq" else F.col(c) if c in ("ts", *keys) else F.lit(None))
               .cast(rows[c].dataType).alias(c) for c in sent])
-        clocked = clock(carried.unionByName(new), keys, target_rows)
-        on_time = clocked.where((F.col("seq") != BEFORE_ALL) & ~F.coalesce(is_late(wait_s), F.lit(False)))
-        moved = state["clocks"].unionByName(new.select(*keys, "ts"), allowMissingColumns=True).unionByName(
-            silent, allowMissingColumns=True).groupBy(*keys).agg(*[F.max(c).alias(c) for c in ("ts", "closed_to", "silent_since")])
+        scanned, held = carried.unionByName(new), state["open"]
+        fresh = (F.col("seq") != BEFORE_ALL) & ~F.coalesce(is_late(wait_s), F.lit(False))
+        if keys:
+            # Held rows are never ahead of their key's clock, so they can join its scan without moving it.
+            # They come out beside the new rows of their key, and nothing after it has to shuffle rows again.
+            scanned = scanned.unionByName(held.withColumn("held", F.lit(True)), allowMissingColumns=True)
+            on_time = clock(scanned, keys, target_rows).where(F.col("held").isNotNull() | fresh).select(rows.names)
+        else:
+            on_time = held.unionByName(clock(scanned, keys, target_rows).where(fresh).select(sent), allowMissingColumns=True)
+        heard = new.select(*keys, "ts", F.col("ts").alias("heard"))
+        moved = state["clocks"].unionByName(heard, allowMissingColumns=True).unionByName(
+            silent, allowMissingColumns=True).groupBy(*keys).agg(
+            *[F.max(c).alias(c) for c in ("ts", "closed_to", "silent_since", "heard")])
         # A silence counts unless something newer has come since. As at the end of a feed, it closes all that can be open.
         quiet = F.coalesce(F.col("silent_since") >= F.col("ts"), F.lit(False))
         moved = moved.where("ts is not null").withColumn(
             "closes_to", F.greatest(F.when(quiet, F.col("ts") + length).otherwise(F.col("ts") - wait), "closed_to"))
-        moved = moved.withColumn("ts", F.when(quiet, F.col("closes_to") + wait).otherwise(F.col("ts")))
-        heard = new.groupBy(*keys).agg(F.max("ts").alias("ts")).where("ts is not null")
-        return settle(state["open"].unionByName(on_time.select(sent), allowMissingColumns=True), moved) | {"heard": heard}
+        moved = steps.keep(moved.withColumn("ts", F.when(quiet, F.col("closes_to") + wait).otherwise(F.col("ts"))))
+        return settle(on_time, moved) | {"heard": moved.where("heard is not null").select(*keys, F.col("heard").alias("ts"))}
 
     def close(state: Tables) -> Tables:
         # The clock moves past the last window that can be open, so what comes for it later is late.
@@ -99,6 +107,7 @@ def boards(folder: str, n: int = TOP_N, length_s: int = LEADERBOARD_LENGTH_S, wa
             "top", lambda e: F.struct(e["attacker"].alias("attacker"), e["total_damage"].alias("total_damage"))).alias("board"))
 
     def emit(steps: Steps, hits: DataFrame, moved: DataFrame) -> Tables:
+        hits = steps.keep(hits)
         clock_us = moved.select(F.unix_micros("closes_to"), F.unix_micros("closed_to")).first() or (None, None)
         closes_to, closed_to = (F.timestamp_micros(F.lit(us).cast("long")) for us in clock_us)
         found = results(hits.where(F.col("ts") < closes_to))
@@ -127,7 +136,8 @@ def paths(folder: str, length_s: int = DISTANCE_LENGTH_S, wait_s: int = LATE_WAI
     at = ["player", "window_start", "window_end"]
 
     def emit(steps: Steps, points: DataFrame, moved: DataFrame) -> Tables:
-        placed = points.join(moved.select("player", "closes_to"), "player").withColumn("w", window("ts", length_s)).select(
+        timed = steps.keep(points.join(moved.select("player", "closes_to"), "player"))
+        placed = timed.withColumn("w", window("ts", length_s)).select(
             *points.columns, "closes_to", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
         final = F.col("ts") < F.col("closes_to")
         # All later points have a later ts, so the largest seq orders the folded point as well as its own.

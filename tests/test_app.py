@@ -95,6 +95,31 @@ def test_open_paths_are_held_as_their_length_and_the_last_five_seconds(spark):
     assert steps.published(spark, folder, windows.PATHS).select(list(want[0].asDict())).collect() == want
 
 
+def test_distance_over_micro_batches_with_missing_repeated_and_late_points(spark):
+    def at(s):
+        return T0 + timedelta(seconds=s)
+
+    batches = [
+        [(1, at(0), "oak", 0.0, 0.0), (2, at(4), "oak", 3.0, 4.0), (3, None, "oak", 1.0, 1.0), (4, at(6), None, 1.0, 1.0),
+         (5, at(12), "ash", 0.0, 0.0)],
+        [],
+        [(6, at(1), "oak", 0.0, 4.0), (7, at(4), "oak", 3.0, 4.0), (8, at(30), "oak", 0.0, 0.0), (9, at(20), "oak", 9.0, 9.0),
+         (10, at(31), "ash", None, 1.0)],
+    ]
+    folder = run_dir(spark, "odd-points-test")
+    for number, rows in enumerate(batches):
+        windows.paths(folder)(spark.createDataFrame(rows, MOVEMENT_SCHEMA), number)
+    heard = [{(r.player, r.us) for r in spark.read.parquet(f"{folder}/step-{i}/heard").select(
+        "player", F.unix_micros("ts").alias("us")).collect()} for i in range(3)]
+    start = int(T0.timestamp())
+    assert heard == [{("oak", (start + 4) * 10**6), ("ash", (start + 12) * 10**6)}, set(), {("oak", (start + 30) * 10**6)}]
+    windows.paths(folder).close_all(spark)
+    on_time = spark.createDataFrame([r for rows in batches for r in rows if r[0] != 9 and r[2]], MOVEMENT_SCHEMA)
+    want = movement.tumbling(on_time).orderBy("window_start", "player")
+    got = steps.published(spark, folder, windows.PATHS).select(want.columns).orderBy("window_start", "player").collect()
+    assert len(got) == 3 and got == want.collect()
+
+
 def test_totals_from_a_new_checkpoint_are_added(spark):
     work = run_dir(spark, "totals-test")
     spark.createDataFrame([(1, T0, "oak", "ash", 25, "slash")], DAMAGE_SCHEMA).write.parquet(f"{work}/damage")

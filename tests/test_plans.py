@@ -5,7 +5,9 @@ import pytest
 from arenastat.operators import damage as dmg
 from arenastat.operators import kills as kl
 from arenastat.operators import movement as mv
+from arenastat.session import run_dir
 from arenastat.sources import feeds
+from arenastat.streaming import windows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -19,6 +21,16 @@ def shuffles(plan: str) -> int:
     return plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning") + plan.count("Exchange SinglePartition")
 
 
+def operators(df) -> list[str]:
+    """Names of the operators that run for ``df`` itself; what cached tables are made from isn't among them."""
+    def walk(node):
+        yield node.nodeName()
+        for i in range(node.children().size()):
+            yield from walk(node.children().apply(i))
+
+    return list(walk(df._jdf.queryExecution().executedPlan()))
+
+
 @pytest.fixture(scope="module")
 def no_adaptive(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -61,3 +73,17 @@ def test_last_positions_and_boards_aggregate_by_hash(spark, sf001, no_adaptive):
     for df in (mv.last_position(movement), mv.tumbling(movement), dmg.board(damage)):
         plan = executed(df)
         assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_a_distance_step_places_points_once(spark, sf001, no_adaptive):
+    job, points = windows.paths(run_dir(spark, "step-plan-test")), feeds.movement(spark, sf001)
+    try:
+        tables = job.advance(points, {name: spark.createDataFrame([], schema) for name, schema in job.schemas.items()})
+        for name in ("rows", "open", "clocks", "heard"):
+            assert not [o for o in operators(tables[name]) if "Join" in o or "Aggregate" in o or "Exchange" in o], name
+        job.kept[-1].unpersist()  # the folded paths, to see how they are made from the placed points
+        folded = operators(tables["rows"].select("*"))
+        assert "Window" in folded and "Exchange" not in folded
+    finally:
+        for df in job.kept:
+            df.unpersist()
