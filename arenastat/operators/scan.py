@@ -29,6 +29,10 @@ from arenastat.session import run_dir, write_table
 # per-chunk rows, small enough for one task's sort to stay in memory.
 DEFAULT_TARGET_ROWS = 1 << 20
 
+# The chunk of keys that need no splitting. Others have the number of a value in them, which is larger.
+# It can be negated, as scans from last to first do.
+WHOLE = 1 - (1 << 63)
+
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -48,11 +52,11 @@ def chunked(
     last value. So bursts get narrow cells and outliers (such as 1970 stamps)
     cost one more cut. Only rows with the same key and value can't be parted.
 
-    Each cut reads the rows in crowded cells twice. Its table has at most one row
-    per ``target_rows`` rows; it is stored, so Spark knows its size and
-    broadcasts it only while it is small.
+    Each cut counts the rows once. Its table has at most one row per
+    ``target_rows`` rows; it is stored, so Spark knows its size and broadcasts
+    it only while it is small.
     """
-    chunk, folder = F.lit(0).cast("long"), run_dir(df.sparkSession, "chunks")
+    chunk, folder = F.lit(WHOLE), run_dir(df.sparkSession, "chunks")
     if not keys:
         # One order over the whole feed would be one task, so it is always split.
         n, low, high = df.agg(F.count("*"), F.min(value), F.max(value)).first()
@@ -66,11 +70,15 @@ def chunked(
     while True:
         cells = crowded.groupBy(*at).agg(
             F.count("*").alias("_n"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
-        ).where((F.col("_n") > limit) & (F.col("_high") > F.col("_low")))
+        ).where((F.col("_n") > limit) & (F.col("_high") > F.col("_low"))).persist()
         width = F.floor((F.col("_high") - F.col("_low")) / F.ceil(F.col("_n") / F.lit(target_rows))) + 1
-        if cells.isEmpty():
-            return (rows, F.col("_chunk")) if cuts or not keys else (df, None)
-        cells = write_table(cells.select(*at, "_low", width.alias("_width")), f"{folder}/{cuts}")
+        try:
+            if cells.isEmpty():
+                return (rows, F.col("_chunk")) if cuts or not keys else (df, None)
+            stored = write_table(cells.select(*at, "_low", width.alias("_width")), f"{folder}/{cuts}")
+        finally:
+            cells.unpersist()
+        cells = stored
         crowded = crowded.join(cells, at).select(*keys, _cell(F.col("_value"), F.col("_low"), F.col("_width")).alias("_chunk"), "_value")
         rows = rows.join(cells, at, "left").select(
             *df.columns, F.coalesce(_cell(value, F.col("_low"), F.col("_width")), "_chunk").alias("_chunk"))
@@ -146,14 +154,15 @@ def previous_row(
         whole = Window.partitionBy(*keys).orderBy(*order)
         return df.select(*df.columns, F.lag(point).over(whole).alias(name))
     d = df.withColumn("_chunk", chunk)
-    tails = d.groupBy(*keys, "_chunk").agg(
+    # Only keys that were split carry a row from chunk to chunk. The aggregate sorts its rows, so the others stay out of it.
+    tails = d.where(F.col("_chunk") != WHOLE).groupBy(*keys, "_chunk").agg(
         F.max_by(point, F.struct(*[F.col(c) for c in order])).alias("_tail")
     )
     carries = tails.select(
         *keys, "_chunk",
         F.lag("_tail").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_carry"),
     )
-    joined = d.join(carries, on=[*keys, "_chunk"], how="inner")
+    joined = d.join(carries, on=[*keys, "_chunk"], how="left")
     local = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     prev = F.coalesce(F.lag(point).over(local), F.col("_carry"))
     return joined.select(*[c for c in df.columns], prev.alias(name))

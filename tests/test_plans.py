@@ -5,6 +5,7 @@ import pytest
 from arenastat.operators import damage as dmg
 from arenastat.operators import kills as kl
 from arenastat.operators import movement as mv
+from arenastat.operators.scan import WHOLE
 from arenastat.session import run_dir
 from arenastat.sources import feeds
 from arenastat.streaming import windows
@@ -87,3 +88,9 @@ def test_a_distance_step_places_points_once(spark, sf001, no_adaptive):
     finally:
         for df in job.kept:
             df.unpersist()
+
+
+def test_only_split_players_carry_points_between_chunks(spark, sf001, no_adaptive):
+    plan = executed(mv.speed(feeds.movement(spark, sf001), target_rows=2000)).splitlines()
+    sums = [i for i, line in enumerate(plan) if "SortAggregate" in line and "max_by" in line]
+    assert sums and any("Filter" in line and str(WHOLE) in line for line in plan[sums[-1]:])

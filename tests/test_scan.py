@@ -33,6 +33,18 @@ def test_steps_and_sessions_split_hot_players(spark, sf001, target):
     same(mv.tumbling(movement, target_rows=target), mv.tumbling(movement))
 
 
+def test_speeds_of_split_players_with_repeated_incomplete_and_nameless_points(spark):
+    points = spark.range(60).select(
+        "id", F.timestamp_seconds(F.col("id") * 3 + 1_767_225_600).alias("ts"), F.lit("Guest").alias("player"),
+        F.when(F.col("id") % 10 != 3, F.col("id") * F.col("id") % 11).cast("double").alias("x"), F.lit(1.0).alias("y"),
+    ).withColumnRenamed("id", "seq")
+    movement = points.union(points.where("seq % 4 = 0")).union(
+        points.where("seq < 3").withColumn("ts", F.lit(None).cast("timestamp"))).union(
+        points.where("seq % 9 = 0").withColumn("player", F.lit(None).cast("string")))
+    same(mv.speed(movement, target_rows=7), mv.speed(movement))
+    assert mv.speed(movement.where("seq < 0"), target_rows=7).count() == 0
+
+
 def test_clocks_split_by_seq(spark, sf001):
     damage = feeds.damage(spark, sf001)
     movement = feeds.movement(spark, sf001)
